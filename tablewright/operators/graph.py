@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.sources.tables import require_checkpoint_dir
+from tablewright.sources.tables import cut_lineage
 
 
 def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -14,12 +14,11 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     Semi-naive evaluation: each round joins only the pairs found in the previous
     round with the edge table, and keeps those not seen before.  Both the
     result and the frontier are checkpointed every round, so lineage stays one
-    round deep.  Adds ``cyclic``: the source reaches itself.  Raises if the
+    round deep (see :func:`cut_lineage`).  Adds ``cyclic``: the source reaches itself.  Raises if the
     fixed point is not reached within ``max_rounds``.
     """
-    require_checkpoint_dir(edges.sparkSession)
     base = edges.select("src", "dst").dropna().distinct()
-    reach = base.checkpoint()
+    reach = cut_lineage(base, "closure")
     frontier = reach
     for _ in range(max_rounds):
         step = (
@@ -28,10 +27,10 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"))
             .distinct()
         )
-        fresh = step.join(reach, ["src", "dst"], "left_anti").checkpoint()
+        fresh = cut_lineage(step.join(reach, ["src", "dst"], "left_anti"), "closure")
         if fresh.isEmpty():
             break
-        reach = reach.unionByName(fresh).checkpoint()
+        reach = cut_lineage(reach.unionByName(fresh), "closure")
         frontier = fresh
     else:
         raise RuntimeError(f"transitive closure not reached within {max_rounds} rounds")

@@ -7,7 +7,9 @@ machine-local default:
 
 * ``spark.tablewright.outputDir`` when set, else
 * a ``tablewright-out`` folder beside the session's checkpoint directory
-  (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
+  (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``), else
+* a ``tablewright-out`` folder in the SQL warehouse (``spark.sql.warehouse.dir``),
+  where managed tables of the session live anyway.
 
 Each call gets a fresh, uniquely named sub-folder, so concurrent or repeated
 runs never overwrite each other and nothing is ever deleted.
@@ -46,26 +48,25 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    found = checkpoint_dir(spark)
-    if not found:
-        raise RuntimeError(
-            "this job cuts lineage with DataFrame.checkpoint(); set spark.checkpoint.dir "
-            "to a folder shared by all executors"
-        )
-    return found
+def cut_lineage(df: DataFrame, job: str) -> DataFrame:
+    """Materialise ``df`` so later steps do not recompute (or re-plan) its lineage.
+
+    Uses ``DataFrame.checkpoint()`` when the session names a checkpoint folder,
+    otherwise writes the rows as Parquet below the output folder and reads
+    them back.  Both survive the loss of executors.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        return df.checkpoint()
+    return write_parquet(df, new_output_path(spark, job, "step"))
 
 
 def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    base = checkpoint_dir(spark)
-    if base:
-        return base.rstrip("/") + "/tablewright-out"
-    raise RuntimeError(
-        f"no output folder: set {OUTPUT_CONF} or spark.checkpoint.dir to a shared folder"
-    )
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return base.rstrip("/") + "/tablewright-out"
 
 
 def new_output_path(spark: SparkSession, job: str, part: str = "") -> str:
