@@ -52,3 +52,8 @@ def duck(sf_dir):
     from tests.oracle import duck_connection
 
     return duck_connection(sf_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
