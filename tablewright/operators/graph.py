@@ -48,3 +48,28 @@ def inverted_index(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.select("node").distinct().join(incoming, "node", "left").select(
         "node", F.coalesce(F.col("pointed_by"), F.array().cast("array<bigint>")).alias("pointed_by")
     )
+
+
+def ancestors(tree: DataFrame, max_depth: int = 256) -> DataFrame:
+    """``(node, ancestor, depth)`` for every node of a parent table ``(node, parent)`` and each
+    node above it, depth 1 being the parent.
+
+    Walks up one level per round, joining only the last level found with the
+    parent table, and cuts lineage each round.  The rounds equal the tree's
+    height; a cycle raises after ``max_depth`` rounds.
+    """
+    parents = tree.select("node", "parent").where(F.col("parent").isNotNull()).distinct()
+    level = cut_lineage(parents.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("depth")), "ancestors")
+    found = level
+    for _ in range(max_depth):
+        nxt = (
+            level.alias("l")
+            .join(parents.alias("p"), F.col("l.ancestor") == F.col("p.node"))
+            .select(F.col("l.node").alias("node"), F.col("p.parent").alias("ancestor"), (F.col("l.depth") + 1).alias("depth"))
+        )
+        nxt = cut_lineage(nxt, "ancestors")
+        if nxt.isEmpty():
+            return found
+        found = found.unionByName(nxt)
+        level = nxt
+    raise RuntimeError(f"parent chain longer than {max_depth}: the tree has a cycle")
