@@ -280,3 +280,42 @@ def page_path_rollup(spark: SparkSession, source: str) -> DataFrame:
     )
     w = Window.partitionBy("_parent", "depth").orderBy(F.col("total").desc(), F.col("prefix").desc())
     return totals.select("prefix", "depth", "total", F.row_number().over(w).cast("int").alias("rank"))
+
+
+# Crawl rules used by robots_filter unless the caller passes its own.
+DEFAULT_ROBOTS = """\
+User-agent: archiver
+Disallow: /
+
+User-agent: *
+Disallow: /group/topic/
+Allow: /group/
+Disallow: /help
+"""
+
+
+def robots_filter(
+    spark: SparkSession, source: str, robots_txt: str = DEFAULT_ROBOTS, agent: str = "tablewright/1.0"
+) -> DataFrame:
+    """Allow or deny each crawled URL for ``agent`` by the crawl rules, with the rule that decided."""
+    from tablewright.functions import robots
+
+    rules = robots.rules_for(robots.parse_groups(robots_txt), agent)
+    allowed, rule = robots.decide(F.col("url"), rules)
+    return read_table(spark, source, "crawl_pages").select("page_id", "url", allowed.alias("allowed"), rule.alias("rule"))
+
+
+ROBOTS_FILTER_SQL = r"""
+WITH t AS (
+  SELECT page_id, url, regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^#]*)', 1) AS rest FROM crawl_pages
+), p AS (
+  SELECT page_id, url, CASE WHEN rest = '' THEN '/' WHEN starts_with(rest, '?') THEN '/' || rest ELSE rest END AS target FROM t
+)
+SELECT page_id, url,
+       CASE WHEN starts_with(target, '/group/topic/') THEN false WHEN starts_with(target, '/group/') THEN true
+            WHEN starts_with(target, '/help') THEN false ELSE true END AS allowed,
+       CASE WHEN starts_with(target, '/group/topic/') THEN 'Disallow: /group/topic/'
+            WHEN starts_with(target, '/group/') THEN 'Allow: /group/'
+            WHEN starts_with(target, '/help') THEN 'Disallow: /help' END AS rule
+FROM p
+"""

@@ -84,3 +84,27 @@ def test_rfc3986_resolution(spark):
 )
 def test_glob(pattern, text, hit):
     assert bool(re.search(urls.glob_regex(pattern), text)) is hit
+
+
+def test_robots_filter_against_sql(spark, sf_dir, duck):
+    from tablewright.plans import crawl
+    from tests.oracle import assert_same
+
+    assert_same(crawl.robots_filter(spark, sf_dir), duck, crawl.ROBOTS_FILTER_SQL)
+
+
+def test_robots_matches_robotparser(spark):
+    import urllib.robotparser
+
+    from tablewright.functions import robots
+    from pyspark.sql import functions as F
+
+    text = "User-agent: Spider\nDisallow: /a\n\nUser-agent: *\nAllow: /x/y\nDisallow: /x\nDisallow: /q?z\n"
+    urls = ["http://h/a/b", "http://h/x/y/z", "http://h/x/w", "http://h/q?z=1", "http://h/", "http://h", "http://h/b#f"]
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    for agent in ["Spider/2.0", "other"]:
+        rp = urllib.robotparser.RobotFileParser()
+        rp.parse(text.splitlines())
+        allowed, _ = robots.decide(F.col("url"), robots.rules_for(robots.parse_groups(text), agent))
+        got = [r.a for r in df.select(allowed.alias("a")).collect()]
+        assert got == [rp.can_fetch(agent, u) for u in urls], agent
