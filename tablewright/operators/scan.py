@@ -122,3 +122,45 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column], out: str) ->
         .withColumn(out, (F.col("_rn_local") + F.col("_rn_off")).cast("long"))
         .drop("_rn_part", "_rn_local", "_rn_off")
     )
+
+
+def scan_sorted_groups(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    fn,
+    schema: str,
+) -> DataFrame:
+    """Run ``fn(key, rows)`` over each group of ``by`` with its rows in ``order``.
+
+    For sequential logic that no window can express.  Rows are hash-partitioned
+    by ``by`` and sorted within partitions, then one ``mapInPandas`` pass walks
+    each partition, cutting it into groups where the key changes; so the cost
+    is one Python call per Arrow batch, not per group, however many small
+    groups there are.  ``rows`` is a list of tuples of ``columns``; ``fn``
+    returns a list of output tuples matching ``schema``.  Callers split
+    very large keys into independent segments first (see :func:`carry_last`).
+    """
+    import pandas as pd
+
+    by, columns = list(by), list(columns)
+    names = [f.strip().split(" ")[0].strip("`") for f in schema.split(",")]
+
+    def run(batches):
+        key, buf = None, []
+        for pdf in batches:
+            out = []
+            for k, r in zip(pdf[by].itertuples(index=False, name=None), pdf[columns].itertuples(index=False, name=None)):
+                if k != key:
+                    if buf:
+                        out.extend(fn(key, buf))
+                    key, buf = k, []
+                buf.append(r)
+            if out:
+                yield pd.DataFrame(out, columns=names)
+        if buf:
+            yield pd.DataFrame(fn(key, buf), columns=names)
+
+    ordered = df.select(*dict.fromkeys([*by, *columns])).repartition(*by).sortWithinPartitions(*by, *order)
+    return ordered.mapInPandas(run, schema)

@@ -8,7 +8,7 @@ document set, or a whole group, in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import has_nul, newline_lines, normalize_whitespace, word_count
@@ -59,35 +59,31 @@ def transitions(texts: DataFrame, text: str = "text") -> DataFrame:
     """Counts of each (w1, w2, next) word triple over paragraphs of ``text``, with ``p``.
 
     Paragraphs are split at blank lines; each is framed by two start markers
-    (empty strings) and one end marker (NULL).  ``p`` divides by the count of
-    the (w1, w2) context.  The context totals are joined back on (w1, w2); the
-    start context is the hottest key, which adaptive execution splits as a
-    skewed join partition.
+    (empty strings) and one end marker (NULL).  Triples come from zipping the
+    framed word array with itself shifted by one and two (no per-element
+    lambda), and are counted with a map-side combine.  ``p`` divides by the
+    count of the (w1, w2) context, a window whose partitions hold one row per
+    distinct following word, so they are bounded by the vocabulary, not by the
+    size of the corpus.
     """
-    paragraphs = texts.select(F.explode(F.split(F.col(text), r"\n[ \t]*(?:\n[ \t]*)*\n")).alias("para"))
-    words = paragraphs.select(
-        F.filter(F.split(F.col("para"), r"\s+"), lambda w: w != "").alias("w")
-    ).where(F.size("w") > 0)
+    paragraphs = texts.select(
+        F.explode(F.split(F.col(text), r"\n[ \t]*(?:\n[ \t]*)*\n")).alias("para")
+    ).select(F.regexp_replace("para", r"^\s+|\s+$", "").alias("para"))
+    words = paragraphs.where(F.col("para") != "").select(F.split(F.col("para"), r"\s+").alias("w"))
     framed = words.select(
         F.concat(F.array(F.lit(""), F.lit("")), F.col("w"), F.array(F.lit(None).cast("string"))).alias("s")
     )
+    n = F.size("s") - 2
     triples = framed.select(
         F.inline(
-            F.transform(
-                F.sequence(F.lit(0), F.size("s") - 3),
-                lambda i: F.struct(
-                    F.get(F.col("s"), i).alias("w1"),
-                    F.get(F.col("s"), i + 1).alias("w2"),
-                    F.get(F.col("s"), i + 2).alias("next"),
-                ),
+            F.arrays_zip(
+                F.slice("s", 1, n).alias("w1"), F.slice("s", 2, n).alias("w2"), F.slice("s", 3, n).alias("next")
             )
         )
     )
     counts = triples.groupBy("w1", "w2", "next").agg(F.count(F.lit(1)).alias("n"))
-    contexts = counts.groupBy("w1", "w2").agg(F.sum("n").alias("_ctx"))
-    return counts.join(contexts, ["w1", "w2"]).select(
-        "w1", "w2", "next", "n", (F.col("n") / F.col("_ctx")).alias("p")
-    )
+    context = Window.partitionBy("w1", "w2")
+    return counts.select("w1", "w2", "next", "n", (F.col("n") / F.sum("n").over(context)).alias("p"))
 
 
 def word_transitions(spark: SparkSession, source: str) -> DataFrame:
