@@ -32,21 +32,23 @@ PARSED_FIELDS = [
 ]
 
 
-def _group(line: Column, i: int) -> Column:
-    return F.regexp_extract(line, LINE_PATTERN, i)
-
-
 def parse_lines(logs: DataFrame, line: str = "line") -> DataFrame:
     """Add ``parsed`` and the fields of each bracketed log line.
 
     A line is parsed when the whole format matches and its time, pid and
-    source line are valid; otherwise every field is NULL.
+    source line are valid; otherwise every field is NULL.  The full pattern
+    is tested once per line; the fields are then cut out with ``split`` on the
+    bracket separators (exact once the pattern has matched), which is far
+    cheaper than one regular-expression search per field.
     """
     c = F.col(line)
     matched = c.rlike(LINE_PATTERN)
-    ts = F.try_to_timestamp(_group(c, 1), F.lit(LOG_TIME_FORMAT))
-    pid = _group(c, 2).try_cast("int")
-    src_line = _group(c, 5).try_cast("int")
+    parts = F.split(c, r"\] \[", 6)
+    level_and_message = F.get(parts, 5)
+    src = F.get(parts, 3)
+    ts = F.try_to_timestamp(F.substring(F.get(parts, 0), 2, 23), F.lit(LOG_TIME_FORMAT))
+    pid = F.trim(F.get(parts, 1)).try_cast("int")
+    src_line = F.regexp_extract(src, r":\s*(\d+)\s*$", 1).try_cast("int")
     ok = F.coalesce(matched & ts.isNotNull() & pid.isNotNull() & src_line.isNotNull(), F.lit(False))
 
     def keep(v: Column) -> Column:
@@ -58,12 +60,12 @@ def parse_lines(logs: DataFrame, line: str = "line") -> DataFrame:
         keep(ts).alias("log_time"),
         keep(F.to_date(ts)).alias("day"),
         keep(pid).alias("pid"),
-        keep(_group(c, 3)).alias("thread"),
-        keep(_group(c, 4)).alias("src_file"),
+        keep(F.trim(F.get(parts, 2))).alias("thread"),
+        keep(F.regexp_extract(src, r"^ *(.*?) *: *\d+ *$", 1)).alias("src_file"),
         keep(src_line).alias("src_line"),
-        keep(_group(c, 6)).alias("function"),
-        keep(_group(c, 7)).alias("level"),
-        keep(_group(c, 8)).alias("message"),
+        keep(F.trim(F.get(parts, 4))).alias("function"),
+        keep(F.trim(F.substring_index(level_and_message, "]", 1))).alias("level"),
+        keep(F.regexp_extract(level_and_message, r"^[^\]]*\] (.*)$", 1)).alias("message"),
     )
 
 

@@ -198,3 +198,17 @@ def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n
     """
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
+    """The rows of ``df`` where ``cond`` holds, computed without a Filter node.
+
+    Spark pushes a filter below the projection that defines its columns and
+    substitutes their expressions into the condition, so a costly column (a
+    parsed JSON body, a regular-expression match) would be computed once for
+    the test and again for the output.  A generator is opaque to that rewrite:
+    each row is emitted by exploding a one-element array when ``cond`` holds
+    and nothing otherwise, so every column is computed once.
+    """
+    packed = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(cond, F.array(packed))))

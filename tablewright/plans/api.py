@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import jsondocs
+from tablewright.operators.relational import keep_rows
 from tablewright.sources.tables import new_output_path, read_table, write_parquet
 
 SUCCESS_INFO = "成功"  # rsp_info text for a successful response
@@ -52,7 +53,7 @@ def api_response_gate(spark: SparkSession, source: str) -> DataFrame:
     """Accepted or rejected, with the reason, per response; rejects are quarantined."""
     gated = gate(_responses(spark, source))
     cols = ["request_id", "endpoint", "accepted", "reason", "errcode", "errmsg", "items"]
-    rejects = gated.where(~F.col("accepted")).select(
+    rejects = keep_rows(gated, ~F.col("accepted")).select(
         "request_id", "endpoint", "status", "reason", "body", "sent_at"
     )
     write_parquet(rejects, new_output_path(spark, "api_response_gate", "quarantine"))
@@ -60,7 +61,8 @@ def api_response_gate(spark: SparkSession, source: str) -> DataFrame:
 
 
 def accepted(spark: SparkSession, source: str, endpoint: str) -> DataFrame:
-    return gate(_responses(spark, source).where(F.col("endpoint") == endpoint)).where("accepted")
+    gated = gate(_responses(spark, source).where(F.col("endpoint") == endpoint))
+    return keep_rows(gated, F.col("accepted"))
 
 
 def api_department_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -101,7 +103,7 @@ def api_json_ingest(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("corrupt", F.col("doc").isNull())
     )
     write_parquet(
-        rows.where("corrupt").select("request_id", "endpoint", "status", "body"),
+        keep_rows(rows, F.col("corrupt")).select("request_id", "endpoint", "status", "body"),
         new_output_path(spark, "api_json_ingest", "corrupt"),
     )
     doc = F.col("doc")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import word_count
 from tablewright.operators import logs
+from tablewright.operators.relational import keep_rows
 from tablewright.sources.tables import new_output_path, read_table, write_parquet
 
 # Patterns searched by log_grep, in priority order: timeouts, 4xxxx API error codes, tracebacks.
@@ -49,10 +50,10 @@ def log_parse(spark: SparkSession, source: str) -> DataFrame:
     fields = ["log_id", "parsed", *logs.PARSED_FIELDS]
     parsed = parsed_logs(spark, source)
     stored = write_parquet(
-        parsed.where("parsed").select(*fields), new_output_path(spark, "log_parse", "parsed"), ["day"]
+        keep_rows(parsed, F.col("parsed")).select(*fields), new_output_path(spark, "log_parse", "parsed"), ["day"]
     )
     quarantine = write_parquet(
-        parsed.where(~F.col("parsed")).select("log_id", "host", "file", "line_no", "line"),
+        keep_rows(parsed, ~F.col("parsed")).select("log_id", "host", "file", "line_no", "line"),
         new_output_path(spark, "log_parse", "quarantine"),
     )
     nulls = [F.lit(None).cast(stored.schema[f].dataType).alias(f) for f in logs.PARSED_FIELDS]
@@ -80,8 +81,7 @@ def log_line_numbers(spark: SparkSession, source: str) -> DataFrame:
 def log_level_daily(spark: SparkSession, source: str) -> DataFrame:
     """Parsed lines per host, day and level, with distinct functions and the latest time."""
     return (
-        parsed_logs(spark, source)
-        .where("parsed")
+        keep_rows(parsed_logs(spark, source), F.col("parsed"))
         .groupBy("host", "day", "level")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -98,7 +98,7 @@ def log_error_digest(spark: SparkSession, source: str) -> DataFrame:
     and last time seen, plus one row per rule with address and reason NULL and
     one TOTAL row over everything.
     """
-    errors = parsed_logs(spark, source).where(F.col("level").isin(DIGEST_LEVELS))
+    errors = keep_rows(parsed_logs(spark, source), F.col("level").isin(DIGEST_LEVELS))
     msg = F.col("message")
     rule_no = F.coalesce(
         *[F.when(msg.rlike(rx), F.lit(i)) for i, (_, rx, _, _) in enumerate(ERROR_RULES)]
