@@ -20,6 +20,8 @@ EXTRACTION_RULES = [
     r"https?://\S+",
     r"\d{11,}",
 ]
+# A literal every match of the rule contains; texts without it skip the regular expression.
+RULE_LITERALS = ["@", "http", None]
 
 
 def _documents(spark: SparkSession, source: str) -> DataFrame:
@@ -118,13 +120,22 @@ def clean_text(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def rule_hits(texts: DataFrame, rules: list[str], text: str = "text") -> DataFrame:
+def rule_hits(
+    texts: DataFrame, rules: list[str], text: str = "text", literals: list[str | None] | None = None
+) -> DataFrame:
     """Per rule (numbered from 1): total non-overlapping matches and texts with at least one.
 
     One global aggregate of 2 x rules sums (partial per task), unpivoted to one
-    row per rule.
+    row per rule.  ``literals`` (optional, one per rule) name a substring every
+    match contains; a text without it is not searched, which spares the
+    backtracking of patterns such as e-mail addresses on most texts.
     """
-    counts = [F.coalesce(F.regexp_count(F.col(text), F.lit(r)), F.lit(0)) for r in rules]
+    literals = literals or [None] * len(rules)
+    t = F.col(text)
+    counts = []
+    for r, lit in zip(rules, literals):
+        n = F.coalesce(F.regexp_count(t, F.lit(r)), F.lit(0))
+        counts.append(n if lit is None else F.when(F.instr(t, lit) > 0, n).otherwise(F.lit(0)))
     sums = []
     for i, c in enumerate(counts, start=1):
         sums += [F.sum(c).cast("long").alias(f"h{i}"), F.sum(F.when(c > 0, 1).otherwise(0)).cast("long").alias(f"d{i}")]
@@ -143,7 +154,7 @@ def rule_hits(texts: DataFrame, rules: list[str], text: str = "text") -> DataFra
 
 def regex_rules(spark: SparkSession, source: str) -> DataFrame:
     """Matches of each EXTRACTION_RULES pattern over all documents."""
-    return rule_hits(_documents(spark, source), EXTRACTION_RULES)
+    return rule_hits(_documents(spark, source), EXTRACTION_RULES, literals=RULE_LITERALS)
 
 
 CORPUS_STATS_SQL = r"""
