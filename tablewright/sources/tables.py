@@ -51,14 +51,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def cut_lineage(df: DataFrame, job: str) -> DataFrame:
     """Materialise ``df`` so later steps do not recompute (or re-plan) its lineage.
 
-    Uses ``DataFrame.checkpoint()`` when the session names a checkpoint folder,
-    otherwise writes the rows as Parquet below the output folder and reads
-    them back.  Both survive the loss of executors.
+    Writes the rows as Parquet below the output folder (beside the session's
+    checkpoint folder when one is named) and reads them back.  Unlike an eager
+    ``checkpoint()`` of an unpersisted DataFrame, which computes the rows once
+    to count them and again to save them, this computes them once; the stored
+    copy survives the loss of executors.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint()
-    return write_parquet(df, new_output_path(spark, job, "step"))
+    return write_parquet(df, new_output_path(df.sparkSession, job, "step"))
 
 
 def output_root(spark: SparkSession) -> str:
