@@ -29,6 +29,16 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL (a NULL key or time bucket is still one group)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def carry_last(
     df: DataFrame,
     by: Sequence[str],
@@ -59,12 +69,12 @@ def carry_last(
     buckets = d.select(*by, _B).distinct()
     wb = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
-        buckets.join(per_bucket, by + [_B], "left")
+        _join_keys(buckets, per_bucket, by + [_B], "left")
         .withColumn("_scan_carry", F.last("_scan_last", ignorenulls=True).over(wb))
         .select(*by, _B, "_scan_carry")
     )
     return (
-        inner.join(carry, by + [_B], "left")
+        _join_keys(inner, carry, by + [_B], "left")
         .withColumn(out, F.coalesce(F.col("_scan_in"), F.col("_scan_carry")))
         .drop("_scan_in", "_scan_carry", _B)
     )
@@ -93,7 +103,7 @@ def running_sum(
         .select(*by, _B, "_scan_off")
     )
     return (
-        inner.join(offsets, by + [_B], "left")
+        _join_keys(inner, offsets, by + [_B], "left")
         .withColumn(out, F.col("_scan_in") + F.col("_scan_off"))
         .drop("_scan_in", "_scan_off", "_scan_v", _B)
     )
