@@ -85,3 +85,19 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (parsing pages, splitting texts) at least one task per core.
+
+    A table stored as a few large Parquet row groups scans in a few tasks; when
+    ``df`` has fewer partitions than the cluster has cores, its rows are dealt
+    round-robin over that many.  A large table already has more splits than
+    cores and is returned unchanged, so this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
