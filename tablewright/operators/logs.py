@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.timecols import utc_day
 from tablewright.operators.scan import global_row_number
 
 # One bracketed log line: time, pid, thread, source file, source line, function, level, message.
@@ -46,7 +47,10 @@ def parse_lines(logs: DataFrame, line: str = "line") -> DataFrame:
     parts = F.split(c, r"\] \[", 6)
     level_and_message = F.get(parts, 5)
     src = F.get(parts, 3)
-    ts = F.try_to_timestamp(F.substring(F.get(parts, 0), 2, 23), F.lit(LOG_TIME_FORMAT))
+    # Times carry no zone; they are read as UTC whatever the session's time zone is.
+    ts = F.try_to_timestamp(
+        F.concat(F.substring(F.get(parts, 0), 2, 23), F.lit(" +00:00")), F.lit(LOG_TIME_FORMAT + " XXX")
+    )
     pid = F.trim(F.get(parts, 1)).try_cast("int")
     src_line = F.regexp_extract(src, r":\s*(\d+)\s*$", 1).try_cast("int")
     ok = F.coalesce(matched & ts.isNotNull() & pid.isNotNull() & src_line.isNotNull(), F.lit(False))
@@ -58,7 +62,7 @@ def parse_lines(logs: DataFrame, line: str = "line") -> DataFrame:
         "*",
         ok.alias("parsed"),
         keep(ts).alias("log_time"),
-        keep(F.to_date(ts)).alias("day"),
+        keep(utc_day(ts)).alias("day"),
         keep(pid).alias("pid"),
         keep(F.trim(F.get(parts, 2))).alias("thread"),
         keep(F.regexp_extract(src, r"^ *(.*?) *: *\d+ *$", 1)).alias("src_file"),
@@ -105,14 +109,19 @@ def first_bracket(line: Column) -> Column:
 
 def parse_local_time(text: Column, formats: Sequence[tuple[str, str]], offset_minutes: int) -> Column:
     """Parse ``text`` by the first (regex, datetime pattern) pair whose regex matches the whole
-    string, read it as local time ``offset_minutes`` east of UTC and return UTC.
+    string, read it as local time ``offset_minutes`` east of UTC and return the instant.
 
-    A fixed offset has no daylight-saving gaps, so the shift is plain interval arithmetic.
+    The fixed offset is written into the text and parsed with it, so the result
+    does not depend on the session's time zone.
     """
-    local = F.coalesce(
-        *[F.when(text.rlike(rx), F.try_to_timestamp(text, F.lit(fmt))) for rx, fmt in formats]
+    sign = "+" if offset_minutes >= 0 else "-"
+    zone = f" {sign}{abs(offset_minutes) // 60:02d}:{abs(offset_minutes) % 60:02d}"
+    return F.coalesce(
+        *[
+            F.when(text.rlike(rx), F.try_to_timestamp(F.concat(text, F.lit(zone)), F.lit(fmt + " XXX")))
+            for rx, fmt in formats
+        ]
     )
-    return local - F.make_dt_interval(mins=F.lit(offset_minutes))
 
 
 def floor_epoch_seconds(ts: Column) -> Column:

@@ -176,7 +176,7 @@ def normalize_log_times(spark: SparkSession, source: str) -> DataFrame:
         "log_id",
         utc.alias("utc_ts"),
         logs.floor_epoch_seconds(utc).alias("epoch_s"),
-        F.date_format(utc, "yyyy-MM-dd HH:mm:ss").alias("stamp"),
+        F.date_format(F.convert_timezone(None, F.lit("UTC"), utc), "yyyy-MM-dd HH:mm:ss").alias("stamp"),
     )
 
 
