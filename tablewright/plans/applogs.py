@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import word_count
 from tablewright.operators import logs
 from tablewright.operators.relational import keep_rows
+from tablewright.operators.scan import carry_last, running_sum
 from tablewright.sources.tables import new_output_path, read_table, write_parquet
 
 # Patterns searched by log_grep, in priority order: timeouts, 4xxxx API error codes, tracebacks.
@@ -140,6 +141,35 @@ def log_error_digest(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def error_bursts(spark: SparkSession, source: str, gap_seconds: int = 300) -> DataFrame:
+    """Bursts of error and critical lines per host: a burst ends when the next such line
+    comes more than ``gap_seconds`` later.  One row per (host, burst_no) with the first and
+    last time, the lines, the distinct functions and the first log_id.
+
+    The previous error time and the burst counter are bucketed scans (hourly
+    buckets), so one host that logs a third of all errors still spreads over
+    many tasks.
+    """
+    errors = keep_rows(parsed_logs(spark, source), F.col("level").isin(DIGEST_LEVELS)).select(
+        "host", "log_id", "log_time", "function"
+    )
+    bucket = (F.unix_seconds("log_time") / F.lit(3600)).cast("long")
+    order = ["log_time", "log_id"]
+    d = errors.withColumn("_t", F.struct(F.unix_micros("log_time").alias("us")))
+    d = carry_last(d, ["host"], order, "_t", bucket, "_prev")
+    starts = F.when(
+        F.col("_prev").isNull() | (F.unix_micros("log_time") - F.col("_prev.us") > F.lit(gap_seconds * 1_000_000)), 1
+    ).otherwise(0)
+    d = running_sum(d, ["host"], order, starts, bucket, "burst_no")
+    return d.groupBy("host", F.col("burst_no").cast("long").alias("burst_no")).agg(
+        F.min("log_time").alias("first_time"),
+        F.max("log_time").alias("last_time"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("function").alias("functions"),
+        F.min_by("log_id", F.struct("log_time", "log_id")).alias("first_log_id"),
+    )
+
+
 def log_file_stats(spark: SparkSession, source: str) -> DataFrame:
     """Files, bytes, lines, words and empty lines per service (file name before the last
     underscore), plus a TOTAL row.  A file's content is its lines joined by newlines with a
