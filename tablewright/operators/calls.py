@@ -35,7 +35,8 @@ def _answers(batches, keys, fn, out_fields):
                 rows.append([*key, *[answer.get(f) for f, _ in out_fields], None])
             except Exception as exc:  # a failing call is reported on its key, not raised
                 rows.append([*key, *[None for _ in out_fields], f"{type(exc).__name__}: {exc}"])
-        yield pd.DataFrame(rows, columns=[*keys, *[f for f, _ in out_fields], "error"])
+        if rows:
+            yield pd.DataFrame(rows, columns=[*keys, *[f for f, _ in out_fields], "error"])
 
 
 def call_per_key(
@@ -87,7 +88,8 @@ def _deliveries(batches, key_col, payload_col, send, attempts):
                 if status == 200 and error is None:
                     break
                 time.sleep(min(0.1 * attempt, 1.0))
-        yield pd.DataFrame(rows, columns=[key_col, "attempt", "sent_at", "status", "body", "error"])
+        if rows:
+            yield pd.DataFrame(rows, columns=[key_col, "attempt", "sent_at", "status", "body", "error"])
 
 
 def deliver(

@@ -183,7 +183,8 @@ def _parse_csv_files(batches, columns: list[str]):
                     continue
                 known = fields[: len(columns)] + [None] * (len(columns) - len(fields))
                 rows.append([*known, fields[len(columns):]])
-        yield pd.DataFrame(rows, columns=[*columns, "rest"])
+        if rows:
+            yield pd.DataFrame(rows, columns=[*columns, "rest"])
 
 
 def read_csv_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -134,7 +134,9 @@ def _element_batches(
                 out["attrs"].append(amap)
                 out["ancestors"].append(anc)
                 out["text"].append(text if with_text else None)
-        yield pd.DataFrame(out)
+        # An empty frame cannot carry the map column through Arrow, and there is nothing to send.
+        if out["page_id"]:
+            yield pd.DataFrame(out)
 
 
 def elements(pages: DataFrame, tags: Iterable[str] | None = None, with_text: bool = True) -> DataFrame:
@@ -154,7 +156,8 @@ def _text_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ids.append(page_id)
             titles.append(b.title)
             texts.append(" ".join(b.visible))
-        yield pd.DataFrame({"page_id": ids, "title": titles, "text": texts})
+        if ids:
+            yield pd.DataFrame({"page_id": ids, "title": titles, "text": texts})
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
