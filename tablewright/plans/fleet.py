@@ -65,6 +65,29 @@ def online_report_grid(spark: SparkSession, source: str, page_size: int = 20) ->
     )
 
 
+def heartbeat_gaps(spark: SparkSession, source: str, gap_seconds: int = 3600) -> DataFrame:
+    """Stretches of more than ``gap_seconds`` without a beat between two beats of an instance.
+
+    One row per gap: instance_id, the last beat before it, the first beat after it
+    and the length in seconds.  The previous beat is a bucketed scan (daily
+    buckets), so the instance that sends a tenth of all beats is spread over tasks.
+    """
+    from tablewright.functions.timecols import time_bucket
+    from tablewright.operators.scan import carry_last
+
+    beats = read_table(spark, source, "heartbeats").select("instance_id", "beat_id", "ts").distinct()
+    d = beats.withColumn("_t", F.struct(F.col("ts").alias("ts")))
+    d = carry_last(d, ["instance_id"], ["ts", "beat_id"], "_t", time_bucket(F.col("ts"), 86_400), "_prev")
+    length = F.unix_micros("ts") - F.unix_micros("_prev.ts")
+    gaps = d.where(F.col("_prev").isNotNull() & (length > F.lit(gap_seconds * 1_000_000)))
+    return gaps.select(
+        "instance_id",
+        F.col("_prev.ts").alias("gap_start"),
+        F.col("ts").alias("gap_end"),
+        (length / F.lit(1_000_000)).alias("seconds"),
+    )
+
+
 def healthy_addresses(spark: SparkSession, source: str) -> DataFrame:
     """Address of every instance whose health checks all pass (an empty list passes)."""
     return fleet.healthy_instances(read_table(spark, source, "instances")).select(
@@ -145,3 +168,10 @@ SELECT instance_id, CAST(run_no AS BIGINT) AS run_no, arg_min(status, (ts, beat_
        MIN(ts) AS run_start, MAX(ts) AS run_end, COUNT(*) AS beats
 FROM r GROUP BY instance_id, run_no
 """
+
+HEARTBEAT_GAPS_SQL = """
+WITH b AS (SELECT DISTINCT instance_id, beat_id, ts FROM heartbeats),
+p AS (SELECT instance_id, ts, lag(ts) OVER (PARTITION BY instance_id ORDER BY ts, beat_id) AS prev FROM b)
+SELECT instance_id, prev AS gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(prev)) / 1000000.0 AS seconds
+FROM p WHERE prev IS NOT NULL AND epoch_us(ts) - epoch_us(prev) > CAST(3600 AS BIGINT) * 1000000
+"""
