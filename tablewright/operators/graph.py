@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,28 +14,31 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """All ``(src, dst)`` pairs with ``dst`` reachable from ``src`` by one or more edges.
 
     Semi-naive evaluation: each round joins only the pairs found in the previous
-    round with the edge table, and keeps those not seen before.  Both the
-    result and the frontier are checkpointed every round, so lineage stays one
-    round deep (see :func:`cut_lineage`).  Adds ``cyclic``: the source reaches itself.  Raises if the
-    fixed point is not reached within ``max_rounds``.
+    round with the edge table, and keeps those not seen before.  Each round's
+    new pairs are stored once (see :func:`cut_lineage`) and the result is the
+    union of the stored rounds, so no round rewrites what earlier rounds found
+    and lineage stays one round deep.  Adds ``cyclic``: the source reaches
+    itself.  Raises if the fixed point is not reached within ``max_rounds``.
     """
-    base = edges.select("src", "dst").dropna().distinct()
-    reach = cut_lineage(base, "closure")
-    frontier = reach
+    base = cut_lineage(edges.select("src", "dst").dropna().distinct(), "closure")
+    rounds = [base]
+    frontier = base
     for _ in range(max_rounds):
+        seen = functools.reduce(DataFrame.unionByName, rounds)
         step = (
             frontier.alias("f")
             .join(base.alias("e"), F.col("f.dst") == F.col("e.src"))
             .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"))
             .distinct()
         )
-        fresh = cut_lineage(step.join(reach, ["src", "dst"], "left_anti"), "closure")
+        fresh = cut_lineage(step.join(seen, ["src", "dst"], "left_anti"), "closure")
         if fresh.isEmpty():
             break
-        reach = cut_lineage(reach.unionByName(fresh), "closure")
+        rounds.append(fresh)
         frontier = fresh
     else:
         raise RuntimeError(f"transitive closure not reached within {max_rounds} rounds")
+    reach = functools.reduce(DataFrame.unionByName, rounds)
     loops = reach.where(F.col("src") == F.col("dst")).select("src", F.lit(True).alias("cyclic"))
     return reach.join(loops, "src", "left").select(
         "src", "dst", F.coalesce(F.col("cyclic"), F.lit(False)).alias("cyclic")
