@@ -319,3 +319,37 @@ SELECT page_id, url,
             WHEN starts_with(target, '/help') THEN 'Disallow: /help' END AS rule
 FROM p
 """
+
+
+def page_refetch_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Every fetch of a URL after its first: the previous fetch and whether the html changed.
+
+    Content is compared by MD5 digest, NULL-safe (a missing body differs from a
+    present one).  The previous fetch is a bucketed scan per URL (daily buckets),
+    so a URL fetched very often does not gather in one task.
+    """
+    from tablewright.operators.scan import carry_last
+    from tablewright.functions.timecols import time_bucket
+
+    pages = read_table(spark, source, "crawl_pages").select(
+        "url", "page_id", "fetched_at", F.md5(F.col("html")).alias("digest")
+    )
+    d = pages.withColumn("_f", F.struct("page_id", "fetched_at", "digest"))
+    d = carry_last(d, ["url"], ["fetched_at", "page_id"], "_f", time_bucket(F.col("fetched_at"), 86_400), "_prev")
+    return d.where(F.col("_prev").isNotNull()).select(
+        "url", "page_id", "fetched_at",
+        F.col("_prev.page_id").alias("prev_page_id"), F.col("_prev.fetched_at").alias("prev_fetched_at"),
+        (~F.col("digest").eqNullSafe(F.col("_prev.digest"))).alias("changed"),
+    )
+
+
+PAGE_REFETCH_CHANGES_SQL = """
+WITH p AS (
+  SELECT url, page_id, fetched_at, md5(html) AS digest,
+         lag(page_id) OVER w AS prev_page_id, lag(fetched_at) OVER w AS prev_fetched_at, lag(md5(html)) OVER w AS prev_digest,
+         row_number() OVER w AS rn
+  FROM crawl_pages WINDOW w AS (PARTITION BY url ORDER BY fetched_at, page_id)
+)
+SELECT url, page_id, fetched_at, prev_page_id, prev_fetched_at, digest IS DISTINCT FROM prev_digest AS changed
+FROM p WHERE rn > 1
+"""

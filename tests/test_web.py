@@ -108,3 +108,16 @@ def test_robots_matches_robotparser(spark):
         allowed, _ = robots.decide(F.col("url"), robots.rules_for(robots.parse_groups(text), agent))
         got = [r.a for r in df.select(allowed.alias("a")).collect()]
         assert got == [rp.can_fetch(agent, u) for u in urls], agent
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_page_refetch_changes_against_sql(spark, folder):
+    import os
+
+    from tablewright.plans import crawl
+    from tests.oracle import assert_same, duck_connection
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = crawl.page_refetch_changes(spark, path)
+    assert_same(got, duck_connection(path), crawl.PAGE_REFETCH_CHANGES_SQL)
+    assert got.count() > 0
