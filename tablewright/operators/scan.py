@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.sources.tables import cut_lineage
+
 _B = "_scan_bucket"
 
 
@@ -109,28 +111,41 @@ def running_sum(
     )
 
 
-def global_row_number(df: DataFrame, order: Sequence[str | Column], out: str) -> DataFrame:
-    """Number all rows from 1 in ``order`` without a single-partition window.
+def store_in_order(df: DataFrame, order: Sequence[str | Column], part: str, seq: str, job: str) -> DataFrame:
+    """Sort ``df`` by ``order`` over range partitions and store it once with its place.
 
-    Range-partitions by ``order``, numbers rows within each partition, and adds
-    the row counts of the earlier partitions (a tiny table, one row per
-    partition).  ``order`` must be a total order for the result to be
-    deterministic.
+    ``part`` is the range partition (rising along ``order``) and ``seq`` rises
+    within it.  Everything computed from the result reads the stored rows, so
+    counts per partition and places within it always agree; sorting again would
+    sample new range boundaries.
     """
     cols = _cols(order)
     ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    ranged = ranged.withColumn("_rn_part", F.spark_partition_id())
-    w = Window.partitionBy("_rn_part").orderBy(*cols)
-    numbered = ranged.withColumn("_rn_local", F.row_number().over(w))
-    counts = numbered.groupBy("_rn_part").agg(F.count(F.lit(1)).alias("_rn_n"))
+    placed = ranged.withColumn(part, F.spark_partition_id()).withColumn(
+        seq, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    return cut_lineage(placed, job)
+
+
+def global_row_number(df: DataFrame, order: Sequence[str | Column], out: str) -> DataFrame:
+    """Number all rows from 1 in ``order`` without a single-partition window.
+
+    The rows are stored in order (:func:`store_in_order`); a row's number is its
+    place in its range partition plus the row counts of the earlier partitions,
+    a table of one row per partition.  ``order`` must be a total order for the
+    result to be deterministic.
+    """
+    stored = store_in_order(df, order, "_rn_part", "_rn_seq", "row_number")
     wp = Window.orderBy("_rn_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_rn_off", F.coalesce(F.sum("_rn_n").over(wp), F.lit(0))).select(
-        "_rn_part", "_rn_off"
+    offsets = (
+        stored.groupBy("_rn_part")
+        .agg(F.count(F.lit(1)).alias("_rn_n"))
+        .select("_rn_part", F.coalesce(F.sum("_rn_n").over(wp), F.lit(0)).alias("_rn_off"))
     )
     return (
-        numbered.join(F.broadcast(offsets), "_rn_part")
-        .withColumn(out, (F.col("_rn_local") + F.col("_rn_off")).cast("long"))
-        .drop("_rn_part", "_rn_local", "_rn_off")
+        stored.join(F.broadcast(offsets), "_rn_part")
+        .withColumn(out, F.col("_rn_seq") + F.col("_rn_off") + 1)
+        .drop("_rn_part", "_rn_seq", "_rn_off")
     )
 
 
