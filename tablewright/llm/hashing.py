@@ -43,10 +43,13 @@ class PrefixHashes:
 
 
 class Words:
-    """The words of a pack: ``start`` and ``length`` in bytes, ``hash``, and ``first``, the index of each text's first word."""
+    """The words of a pack: ``start`` and ``length`` in bytes, ``hash``, and ``first``, the index of each text's first word.
 
-    def __init__(self, pack: Pack, lower: bool = False):
-        data = ASCII_LOWER[pack.data] if lower else pack.data
+    ``table`` replaces every byte first, such as :data:`ASCII_LOWER`.
+    """
+
+    def __init__(self, pack: Pack, table: np.ndarray | None = None):
+        data = pack.data if table is None else table[pack.data]
         edge = np.diff(np.concatenate([[True], SPACE[data]]).astype(np.int8))
         self.start = np.flatnonzero(edge == -1)
         self.length = np.flatnonzero(edge == 1) - self.start

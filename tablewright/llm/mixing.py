@@ -103,14 +103,17 @@ def take_mix(docs: DataFrame, mix: DataFrame, id_col: str, text_col: str) -> Dat
     """The documents as the mix takes them: repeated, and the last of a source cut.
 
     A document appears ``repeats`` times whole, and once more with its first
-    ``cut`` words where ``cut`` is not 0.  ``id_col`` must be unique and not NULL;
-    columns stay as they are.
+    ``cut`` words where ``cut`` is not 0.  Rows that share an id, or have none, are
+    all taken as the one of them that is taken most.  Columns stay as they are.
     """
-    taken = mix.where("taken > 0").select(F.col(id_col).alias("_mix_id"), "size", "repeats", "cut")
-    copies = F.expr("sequence(1, cast(repeats + if(cut > 0, 1, 0) as int))")
+    most = F.max(F.struct("repeats", "cut", "size")).alias("most")
+    taken = mix.where("taken > 0").groupBy(F.col(id_col).alias("_mix_id")).agg(most).select(
+        "_mix_id", F.col("most.repeats").alias("_repeats"), F.col("most.cut").alias("_cut"), F.col("most.size").alias("_size")
+    )
+    copies = F.expr("sequence(1, cast(_repeats + if(_cut > 0, 1, 0) as int))")
     words = F.split(F.col(text_col), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     lead = F.when(F.col(text_col).rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    part = F.array_join(F.slice(words, F.lit(1), (F.col("cut") + lead).cast("int")), "")
-    joined = docs.join(taken, F.col(id_col) == F.col("_mix_id")).withColumn("_copy", F.explode(copies))
-    is_part = (F.col("_copy") > F.col("repeats")) & (F.col("cut") < F.col("size"))
+    part = F.array_join(F.slice(words, F.lit(1), (F.col("_cut") + lead).cast("int")), "")
+    joined = docs.join(taken, F.col(id_col).eqNullSafe(F.col("_mix_id"))).withColumn("_copy", F.explode(copies))
+    is_part = (F.col("_copy") > F.col("_repeats")) & (F.col("_cut") < F.col("_size"))
     return joined.withColumn(text_col, F.when(is_part, part).otherwise(F.col(text_col))).select(docs.columns)

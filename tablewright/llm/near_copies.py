@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import components
-from tablewright.llm.hashing import Words, shingles
+from tablewright.llm.hashing import ASCII_LOWER, Words, shingles
 from tablewright.llm.packs import (
     KEY_BITS, MESSAGE_SCHEMA, NO_ID, Pack, as_messages, bucket_bits, expand_sorted, from_message,
     key_parts, pack_texts, per_dest, per_row, read_pack, runs, squeeze_sorted,
@@ -26,7 +26,7 @@ VERIFY_COST = 50
 
 def shingle_sets(pack: Pack, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text in rising order, one text after the other, and the size of each set."""
-    value, text = shingles(Words(pack, lower=True), width)
+    value, text = shingles(Words(pack, ASCII_LOWER), width)
     cuts = np.searchsorted(text, np.arange(pack.ids.size + 1))
     sets = [np.unique(value[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.array([s.size for s in sets], np.int64)
@@ -178,18 +178,22 @@ def near_copy_groups(docs: DataFrame, id_col: str, text_col: str, width: int = 5
     packs = cut_lineage(pack_texts(docs, id_col, text_col), "near_copies")
     sets = cut_lineage(prefix_sets(packs, width, percent), "near_copies")
     linked = sets.where("shared is not null")
-    tokens = linked.select("id", "n", "matches", F.explode("prefix").alias("token"))
+    tokens = linked.select("id", "n", F.size("shared").alias("common"), "matches", F.explode("prefix").alias("token"))
 
     close = cut_lineage(verified(leader_pairs(tokens), linked, percent), "near_copies")
     groups = components(close, "near_copies")
 
     grouped = tokens.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
-    split = grouped.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
-    left = cut_lineage(grouped.join(split, "token").select("token", "id", "n", "matches", "component"), "near_copies")
-    other = left.select("token", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "matches", "component")])
+    # A set's overlap with any other is at most its number of shared shingles, which rules out most heavily edited copies.
+    enough = lambda common, n: (100 + percent) * common >= percent * n
+    split = grouped.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("n").alias("least_n"))
+    left = grouped.join(split.where("x < y"), "token").where(enough(F.col("common"), F.col("n") + F.col("least_n")))
+    left = cut_lineage(left.select("token", "id", "n", "common", "matches", "component"), "near_copies")
+    other = left.select("token", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "common", "matches", "component")])
     rest = (
         left.join(other, "token")
         .where("id < id_b and component != component_b")
+        .where(enough(F.least("common", "common_b"), F.col("n") + F.col("n_b")))
         .where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
         .groupBy("id", "id_b").agg(F.count(F.lit(1)).alias("met"), F.first(F.least("matches", "matches_b")).alias("asked"))
         .where("met >= asked").select(F.col("id").alias("a"), F.col("id_b").alias("b"))

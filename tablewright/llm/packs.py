@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Stands for a NULL id inside packs; it sorts before all others.
 NO_ID = -(2**63)
-PACK_BYTES = 12 << 20
+PACK_BYTES = 6 << 20
 PACK_SCHEMA = "pack long, n_bytes long, ids binary, ends binary, data binary"
 MESSAGE_SCHEMA = "dest long, origin long, data binary"
 #: Bits of a key that are kept inside a bucket.
@@ -104,7 +104,7 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _batches(rows: Iterable[tuple], schema: str, most_bytes: int = 8 << 20, most_rows: int = 5000) -> Iterator[pa.RecordBatch]:
-    kinds = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string(), "boolean": pa.bool_(), "array<long>": pa.list_(pa.int64())}
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string(), "double": pa.float64(), "boolean": pa.bool_(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
     fields = [f.strip().split(" ") for f in schema.split(",")]
     arrow = pa.schema([(n, kinds[k]) for n, k in fields])
     held, size = [], 0
@@ -114,7 +114,7 @@ def _batches(rows: Iterable[tuple], schema: str, most_bytes: int = 8 << 20, most
 
     for row in rows:
         held.append(row)
-        size += sum(len(x) if isinstance(x, bytes) else 8 * getattr(x, "size", 1) for x in row)
+        size += sum(len(x) if isinstance(x, (bytes, str)) else 8 * getattr(x, "size", 1) for x in row)
         if size >= most_bytes or len(held) >= most_rows:
             yield close()
             held, size = [], 0
