@@ -1,34 +1,76 @@
 """Prepare ``documents`` for training: grade, de-duplicate, mix and encode them.
 
 ``STAGES`` run in order.  Each takes the documents that the previous one kept, and
-all but the last return the same columns.  ``run`` stores every stage's result as
-Parquet below the session's output folder before the next one reads it.
+all but the last return the columns of ``documents``.  ``run`` stores every stage's
+result as Parquet below the session's output folder before the next one reads it.
+
+Documents without ``doc_id`` are never rejected, and of documents that share one
+either all or none are.  An empty table passes through.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.byte_bpe import encode_texts
+from tablewright.llm.jobs import graded
 from tablewright.llm.mixing import mix_sources, take_mix, word_count
 from tablewright.llm.near_copies import near_copy_groups
+from tablewright.llm.repeats import remove_repeats
 from tablewright.sources.tables import new_output_path, read_table, write_parquet
 
 
-def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` less those with a ``doc_id`` of ``rejected``."""
+    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Drop documents that the grades learned from ``labels`` call junk or toxic."""
+    return without(docs, graded(docs, read_table(spark, source_dir, "labels")).where("not kept"))
+
+
+def keep_one_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    first = near_copy_groups(docs, "doc_id", "text").where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return without(docs, near_copy_groups(docs, "doc_id", "text").where("component_id != doc_id"))
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Remove passages of 50 bytes or more that an earlier document holds, and documents of which nothing is left.
+
+    Documents that share an id stay as they are.
+    """
+    changed = (
+        remove_repeats(docs, "doc_id", "text").where("doc_id is not null").groupBy("doc_id")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.max("n_removed").alias("_removed"), F.first("kept").alias("_kept"))
+        .where("_rows = 1 and _removed > 0").select("doc_id", "_kept")
+    )
+    text = F.coalesce("_kept", "text")
+    joined = docs.join(changed, "doc_id", "left").where("_kept is null or trim(_kept) != ''")
+    return joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources have their target shares of words."""
-    return take_mix(docs, mix_sources(docs, "doc_id", "source", word_count(F.col("text"))), "doc_id", "text")
+    """Repeat, cut or leave out documents so that sources have their target shares of words."""
+    mixed = take_mix(docs, mix_sources(docs, "doc_id", "source", word_count(F.col("text"))), "doc_id", "text")
+    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Token ids of each document by the multilingual vocabulary in the folder $TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        return encode_texts(docs, "doc_id", "text", f.read())
 
 
 STAGES = [
-    ("near copies", one_of_each_group),
+    ("quality classifier", keep_good),
+    ("near copies", keep_one_copy),
+    ("repeated passages", cut_repeats),
     ("mixing", mix),
+    ("encoding", encode),
 ]
 
 
