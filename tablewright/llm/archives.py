@@ -187,4 +187,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
             at += size
 
     ranges = per_row(archives, locate, "path string, start long, sizes array<long>")
-    return per_row(ranges.repartition("path", "start"), read, RECORD_SCHEMA)
+    # A fixed number, as ranges are tiny rows that Spark would else gather in one task.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return per_row(ranges.repartition(tasks, "path", "start"), read, RECORD_SCHEMA)
