@@ -24,6 +24,8 @@ GRAM = 24
 SLICE = 1 << 20
 #: Most windows in one piece of text that is sent to be compared.
 PIECE = 200
+#: Bytes of the corpus per bucket; where all of it repeats, pieces take about five times as much.
+BUCKET_BYTES = 2 << 20
 
 
 def window_keys(data: np.ndarray, width: int) -> np.ndarray:
@@ -150,7 +152,7 @@ def remove_repeats(docs: DataFrame, id_col: str, text_col: str, width: int = 50)
     not carried.
     """
     packs = cut_lineage(pack_texts(docs, id_col, text_col), "repeats")
-    bits = bucket_bits(packs)
+    bits = bucket_bits(packs, BUCKET_BYTES)
     shift = np.uint64(64 - bits - KEY_BITS)
 
     def ask(row: dict) -> Iterator[tuple]:
