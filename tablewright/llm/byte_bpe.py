@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.packs import MESSAGE_SCHEMA, NO_ID, per_dest, per_row, spans
-from tablewright.sources.tables import cut_lineage
 
 #: Splits a text into the parts that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -68,6 +67,7 @@ def number_words(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> D
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack, numbers, ids, places, size = TaskContext.get().partitionId() << 33, _Numbers(), [], [], 0
+        # A pack is known by its content, so that a change between two readings shows.
 
         def close() -> pa.RecordBatch:
             bucket = np.fromiter((xxhash.xxh3_64_intdigest(w) % buckets for w in numbers), np.uint16, len(numbers))
@@ -75,7 +75,8 @@ def number_words(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> D
             words = [words[i] for i in np.argsort(bucket, kind="stable").tolist()]
             planes = np.concatenate(places).view(np.uint8).reshape(-1, 4).T.tobytes()
             order = pickle.dumps((ids, [p.size for p in places], bucket.tobytes(), planes))
-            columns = [[pack], [_squeeze((words, np.bincount(bucket, minlength=buckets)))], [zstandard.compress(order, 3)]]
+            name = xxhash.xxh3_64_intdigest(pickle.dumps((pack, words, order))) - 2**63
+            columns = [[name], [_squeeze((words, np.bincount(bucket, minlength=buckets)))], [zstandard.compress(order, 3)]]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pack", "words", "places"])
 
         for batch in batches:
@@ -102,11 +103,14 @@ def encode_texts(docs: DataFrame, id_col: str, text_col: str, vocabulary: bytes,
     hold it; the ids return to the positions of the words.  Special tokens are ordinary
     text.  A NULL or empty text has no tokens; NULL and repeated ids are kept; an empty
     table gives an empty result; other columns are not carried.
+
+    ``docs`` is read twice and must give its rows in the same order, as files do; the
+    job fails if it does not.  Store the result of joins or aggregates first.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     buckets = min(1 << 16, max(256, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    packs = cut_lineage(number_words(docs, id_col, text_col, buckets), "byte_bpe")
+    packs = number_words(docs, id_col, text_col, buckets)
 
     def ask(row: dict) -> Iterator[tuple]:
         words, sizes = _expand(row["words"])
@@ -129,6 +133,8 @@ def encode_texts(docs: DataFrame, id_col: str, text_col: str, vocabulary: bytes,
             yield pack, bucket, _squeeze((np.fromiter(map(len, ids), np.int32, len(ids)), flat))
 
     def place(_: int, held: list[tuple[int, bytes]]) -> Iterator[tuple]:
+        if held[0][0] != -1 or len(held) == 1:
+            raise RuntimeError("the documents came in another order when they were read again; store them first")
         ids, lengths, bucket, planes = _expand(held[0][1])
         order = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
         answers = [_expand(data) for _, data in held[1:]]

@@ -24,7 +24,7 @@ PACK_BYTES = 6 << 20
 PACK_SCHEMA = "pack long, n_bytes long, ids binary, ends binary, data binary"
 MESSAGE_SCHEMA = "dest long, origin long, data binary"
 #: Bits of a key that are kept inside a bucket.
-KEY_BITS = 44
+KEY_BITS = 36
 
 
 class Pack(NamedTuple):
@@ -140,9 +140,9 @@ def bucket_bits(packs: DataFrame, bytes_per_bucket: int = 32 << 20) -> int:
 
 
 def squeeze_sorted(keys: np.ndarray) -> bytes:
-    """Compress rising integers: differences, byte planes, zstd."""
+    """Compress 64-bit integers that mostly rise: differences, byte planes, zstd."""
     steps = np.diff(keys, prepend=keys.dtype.type(0))
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, keys.itemsize).T.tobytes(), 1)
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def expand_sorted(data: bytes) -> np.ndarray:

@@ -22,7 +22,7 @@ from tablewright.sources.tables import cut_lineage
 #: Bytes of the short strings by which windows find each other; every window has one that depends on its bytes alone.
 GRAM = 24
 SLICE = 1 << 20
-#: Most windows in one piece of text that is sent to be compared.
+#: Most windows in one piece of text that is sent to be compared; fits a byte.
 PIECE = 200
 #: Bytes of the corpus per bucket; where all of it repeats, pieces take about five times as much.
 BUCKET_BYTES = 2 << 20
@@ -203,20 +203,22 @@ def remove_repeats(docs: DataFrame, id_col: str, text_col: str, width: int = 50)
         for b in np.flatnonzero(np.diff(cuts)).tolist():
             some = order[cuts[b] : cuts[b + 1]]
             text = pack.data[spans(start[some], count[some] + width - 1)].tobytes()
-            columns = np.stack([keys[some].view(np.int64), start[some], count[some], ids[some]]).tobytes()
-            yield -1 - b, dest, zstandard.compress(pickle.dumps((columns, text)), 1)
+            columns = [squeeze_sorted(c.view(np.uint64)) for c in (start[some], ids[some])]
+            short = (keys[some] >> shift).astype(np.uint32).tobytes(), count[some].astype(np.uint8).tobytes()
+            yield -1 - b, dest, pickle.dumps((*columns, *short, zstandard.compress(text, 3)))
 
     def compare(dest: int, held: list[tuple[int, bytes]]) -> Iterator[tuple]:
         if dest >= 0:
             yield from ((dest, 0, data) for _, data in held)
             return
-        sent = [pickle.loads(zstandard.decompress(data)) for _, data in held]
-        columns = [np.frombuffer(c, np.int64).reshape(4, -1) for c, _ in sent]
-        origin = np.repeat([pack for pack, _ in held], [c.shape[1] for c in columns])
-        keys, start, count, ids = np.concatenate(columns, axis=1)
-        data = np.frombuffer(b"".join(t for _, t in sent), np.uint8)
+        sent = [pickle.loads(data) for _, data in held]
+        start, ids = (np.concatenate([expand_sorted(s[i]) for s in sent]).view(np.int64) for i in (0, 1))
+        keys = np.frombuffer(b"".join(s[2] for s in sent), np.uint32)
+        count = np.frombuffer(b"".join(s[3] for s in sent), np.uint8).astype(np.int64)
+        data = np.frombuffer(b"".join(zstandard.decompress(s[4]) for s in sent), np.uint8)
+        origin = np.repeat([pack for pack, _ in held], [len(s[3]) for s in sent])
         at = np.cumsum(count + width - 1) - (count + width - 1)
-        piece, low, high = repeated_ranges(data, at, count, keys.view(np.uint64), ids, width)
+        piece, low, high = repeated_ranges(data, at, count, keys, ids, width)
         order = np.argsort(origin[piece], kind="stable")
         piece, low, high = piece[order], low[order], high[order]
         cuts = runs(origin[piece])
