@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import time
@@ -73,11 +74,19 @@ class FileOutbox:
         return 200, json.dumps({"errcode": 0, "errmsg": "ok", "invaliduser": ""})
 
 
+def _accepted(status: int | None, body: str | None) -> bool:
+    """Whether an answer has status 200 and ``errcode`` 0."""
+    try:
+        return status == 200 and json.loads(body)["errcode"] == 0
+    except (TypeError, ValueError, KeyError):
+        return False
+
+
 def _deliveries(batches, key_col, payload_col, send, attempts):
     for pdf in batches:
         rows = []
         for key, payload in zip(pdf[key_col], pdf[payload_col]):
-            for attempt in range(1, attempts + 1):
+            for attempt in range(1, attempts + 1) if attempts else itertools.count(1):
                 sent_at = pd.Timestamp.now(tz="UTC")
                 try:
                     status, body = send(str(key), payload)
@@ -85,19 +94,20 @@ def _deliveries(batches, key_col, payload_col, send, attempts):
                 except Exception as exc:  # transport failures are logged and retried
                     status, body, error = None, None, f"{type(exc).__name__}: {exc}"
                 rows.append([key, attempt, sent_at, status, body, error])
-                if status == 200 and error is None:
+                if error is None and _accepted(status, body):
                     break
-                time.sleep(min(0.1 * attempt, 1.0))
+                time.sleep(min(0.05 * 2 ** min(attempt, 10), 30.0))
         if rows:
             yield pd.DataFrame(rows, columns=[key_col, "attempt", "sent_at", "status", "body", "error"])
 
 
 def deliver(
-    df: DataFrame, key_col: str, payload_col: str, send: Callable[[str, str], tuple[int, str]], attempts: int = 3
+    df: DataFrame, key_col: str, payload_col: str, send: Callable[[str, str], tuple[int, str]], attempts: int | None = None
 ) -> DataFrame:
     """Send each row's payload; one log row per attempt with status, body and ``success``.
 
-    Success is HTTP status 200 with ``errcode`` 0 in the JSON body.
+    Success is HTTP status 200 with ``errcode`` 0 in the JSON body.  A message is sent
+    until it succeeds, with growing pauses, or ``attempts`` times where that is given.
     """
     schema = f"`{key_col}` {df.schema[key_col].dataType.simpleString()}, attempt int, sent_at timestamp, status int, body string, error string"
     log = df.select(key_col, payload_col).mapInPandas(

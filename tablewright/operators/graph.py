@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.sources.tables import cut_lineage
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """All ``(src, dst)`` pairs with ``dst`` reachable from ``src`` by one or more edges.
 
     Semi-naive evaluation: each round joins only the pairs found in the previous
@@ -18,12 +18,12 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     new pairs are stored once (see :func:`cut_lineage`) and the result is the
     union of the stored rounds, so no round rewrites what earlier rounds found
     and lineage stays one round deep.  Adds ``cyclic``: the source reaches
-    itself.  Raises if the fixed point is not reached within ``max_rounds``.
+    itself.  The pairs are finite, so the rounds end.
     """
     base = cut_lineage(edges.select("src", "dst").dropna().distinct(), "closure")
     rounds = [base]
     frontier = base
-    for _ in range(max_rounds):
+    while True:
         seen = functools.reduce(DataFrame.unionByName, rounds)
         step = (
             frontier.alias("f")
@@ -36,8 +36,6 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             break
         rounds.append(fresh)
         frontier = fresh
-    else:
-        raise RuntimeError(f"transitive closure not reached within {max_rounds} rounds")
     reach = functools.reduce(DataFrame.unionByName, rounds)
     loops = reach.where(F.col("src") == F.col("dst")).select("src", F.lit(True).alias("cyclic"))
     return reach.join(loops, "src", "left").select(
@@ -55,18 +53,18 @@ def inverted_index(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def ancestors(tree: DataFrame, max_depth: int = 256) -> DataFrame:
+def ancestors(tree: DataFrame) -> DataFrame:
     """``(node, ancestor, depth)`` for every node of a parent table ``(node, parent)`` and each
     node above it, depth 1 being the parent.
 
     Walks up one level per round, joining only the last level found with the
     parent table, and cuts lineage each round.  The rounds equal the tree's
-    height; a cycle raises after ``max_depth`` rounds.
+    height; a node that meets itself is on a cycle, which raises.
     """
     parents = tree.select("node", "parent").where(F.col("parent").isNotNull()).distinct()
     level = cut_lineage(parents.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("depth")), "ancestors")
     found = level
-    for _ in range(max_depth):
+    while True:
         nxt = (
             level.alias("l")
             .join(parents.alias("p"), F.col("l.ancestor") == F.col("p.node"))
@@ -75,6 +73,7 @@ def ancestors(tree: DataFrame, max_depth: int = 256) -> DataFrame:
         nxt = cut_lineage(nxt, "ancestors")
         if nxt.isEmpty():
             return found
+        if not nxt.where("node = ancestor").isEmpty():
+            raise ValueError("the parent table has a cycle")
         found = found.unionByName(nxt)
         level = nxt
-    raise RuntimeError(f"parent chain longer than {max_depth}: the tree has a cycle")

@@ -28,7 +28,7 @@ def gate(responses: DataFrame) -> DataFrame:
     doc = jsondocs.parse_object(F.col("body"))
     d = responses.withColumn("doc", doc)
     errcode = jsondocs.field(F.col("doc"), "$.errcode", "bigint")
-    api_ok = jsondocs.is_number(F.col("doc"), "$.errcode") & (errcode == 0)
+    api_ok = jsondocs.is_number(F.col("doc"), "$.errcode") & (jsondocs.field(F.col("doc"), "$.errcode", "double") == 0)
     reason = (
         F.when(F.coalesce(F.col("status") != 200, F.lit(True)), F.lit("bad_status"))
         .when(F.col("doc").isNull(), F.lit("bad_body"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.timecols import utc_timestamp
 from tablewright.operators.relational import snapshot_diff
 from tablewright.sources import structured_text as st
 from tablewright.sources.tables import new_output_path, read_table, write_parquet
@@ -75,7 +76,7 @@ def job_upsert(spark: SparkSession, source: str) -> DataFrame:
     """The job table as of UPSERT_CUTOFF with every later change applied; the new version of
     the table (jobs that still exist) is written as a new Parquet folder."""
     changes = _changes(spark, source)
-    cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp")
+    cutoff = utc_timestamp(UPSERT_CUTOFF)
     target = state_at(changes, cutoff, inclusive=False)
     result = upsert(target, changes.where(F.col("changed_at") >= cutoff))
     written = write_parquet(result, new_output_path(spark, "job_upsert", "actions"))
@@ -111,8 +112,8 @@ def job_xml_patch(spark: SparkSession, source: str, edits=None) -> DataFrame:
 def job_history_diff(spark: SparkSession, source: str) -> DataFrame:
     """Job definitions at HISTORY_LEFT against HISTORY_RIGHT, per job name."""
     changes = _changes(spark, source)
-    left = state_at(changes, F.lit(HISTORY_LEFT).cast("timestamp"))
-    right = state_at(changes, F.lit(HISTORY_RIGHT).cast("timestamp"))
+    left = state_at(changes, utc_timestamp(HISTORY_LEFT))
+    right = state_at(changes, utc_timestamp(HISTORY_RIGHT))
     return snapshot_diff(left, right, ["job_name"]).select(
         "job_name", "status", "old_xml", "new_xml"
     )

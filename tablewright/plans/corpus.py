@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import has_nul, newline_lines, normalize_whitespace, word_count
-from tablewright.sources.tables import read_table, spread
+from tablewright.sources.tables import deal_out, read_table
 
 # Extraction rules, numbered from 1: e-mail addresses, http(s) URLs, digit runs of 11 or more.
 EXTRACTION_RULES = [
@@ -68,7 +68,7 @@ def transitions(texts: DataFrame, text: str = "text") -> DataFrame:
     distinct following word, so they are bounded by the vocabulary, not by the
     size of the corpus.
     """
-    paragraphs = spread(texts).select(
+    paragraphs = deal_out(texts, text).select(
         F.explode(F.split(F.col(text), r"\n[ \t]*(?:\n[ \t]*)*\n")).alias("para")
     ).select(F.regexp_replace("para", r"^\s+|\s+$", "").alias("para"))
     words = paragraphs.where(F.col("para") != "").select(F.split(F.col("para"), r"\s+").alias("w"))

@@ -65,7 +65,7 @@ def crawl_frontier(spark: SparkSession, source: str) -> DataFrame:
     """One crawl round: links not visited before, and the enlarged visited set (written)."""
     pages = read_table(spark, source, "crawl_pages")
     cutoff = utc_timestamp(FRONTIER_CUTOFF)
-    visited = pages.where(F.col("fetched_at") < cutoff).select("url").distinct()
+    visited = pages.where(F.col("fetched_at") < cutoff).select(urls.drop_fragment(F.col("url")).alias("url")).distinct()
     fresh = _new_links(
         pages.where((F.col("fetched_at") >= cutoff) & (F.col("http_status") == 200) & F.col("html").isNotNull())
     )
@@ -172,9 +172,9 @@ def draw_summary_lines(spark: SparkSession, source: str) -> DataFrame:
     f = _draw_fields(spark, source)
     balls = F.concat(F.array_join("red_balls", " "), F.lit("-"), F.array_join("blue_balls", ""))
     line = F.concat(
-        F.lit("第"), shown(F.col("issue")), F.lit("期 开奖时间"), shown(F.col("draw_date")),
-        F.lit(" 号码"), balls, F.lit(" 本期销量"), shown(F.col("sales_text")),
-        F.lit(" 奖池金额"), shown(F.col("pool_text")),
+        F.lit("第["), shown(F.col("issue")), F.lit("]期 开奖时间["), shown(F.col("draw_date")),
+        F.lit("] 号码["), balls, F.lit("] 本期销量["), shown(F.col("sales_text")),
+        F.lit("] 奖池金额["), shown(F.col("pool_text")), F.lit("]"),
     )
     return f.select("page_id", line.alias("line"))
 
@@ -189,12 +189,13 @@ def link_resolve(spark: SparkSession, source: str) -> DataFrame:
     resolved = F.when(~skip, urls.resolve(F.col("base"), href))
     r = anchors.withColumn("url", resolved)
     p = urls.parts(F.col("url"))
-    path = F.when(p["path"] == "", F.lit("/")).otherwise(p["path"])
+    has_host = p["authority"].isNotNull()
+    path = F.when(has_host & (p["path"] == ""), F.lit("/")).otherwise(p["path"])
     host = urls.host_of(p["authority"])
     return r.select(
         "page_id", "anchor_pos", "href",
         F.when(F.col("url").isNotNull(), F.concat(
-            F.lower(p["scheme"]), F.lit("://"), F.coalesce(p["authority"], F.lit("")), path,
+            F.lower(p["scheme"]), F.lit(":"), F.when(has_host, F.concat(F.lit("//"), p["authority"])).otherwise(F.lit("")), path,
             F.when(p["query"].isNotNull(), F.concat(F.lit("?"), p["query"])).otherwise(F.lit("")),
         )).alias("url"),
         F.lower(p["scheme"]).alias("scheme"),

@@ -27,7 +27,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tablewright.sources.tables import spread
+from tablewright.sources.tables import deal_out
 
 VOID = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -142,7 +142,7 @@ def _element_batches(
 def elements(pages: DataFrame, tags: Iterable[str] | None = None, with_text: bool = True) -> DataFrame:
     """Element table of ``pages(page_id, html)``; only ``tags`` are emitted when given."""
     keep = None if tags is None else frozenset(t.lower() for t in tags)
-    src = spread(pages.select("page_id", "html"))
+    src = deal_out(pages.select("page_id", "html"), "page_id")
     return src.mapInPandas(lambda it: _element_batches(it, keep, with_text), ELEMENT_SCHEMA)
 
 
@@ -163,4 +163,4 @@ def _text_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def page_texts(pages: DataFrame) -> DataFrame:
     """Title and visible text of each page: entities decoded, script/style bodies and the
     title left out of the text, text nodes separated by a space."""
-    return spread(pages.select("page_id", "html")).mapInPandas(_text_batches, PAGE_TEXT_SCHEMA)
+    return deal_out(pages.select("page_id", "html"), "page_id").mapInPandas(_text_batches, PAGE_TEXT_SCHEMA)

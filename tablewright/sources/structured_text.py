@@ -39,7 +39,7 @@ def _exec_entries(body):
         return {"ok": False, "entries": None}
     try:
         doc = yaml.load(body, Loader=loader)
-    except yaml.YAMLError:
+    except (yaml.YAMLError, ValueError):  # ValueError: a date that does not exist
         return {"ok": False, "entries": None}
     items = doc.get("exec") if isinstance(doc, dict) else None
     if not isinstance(items, list):

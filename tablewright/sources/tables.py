@@ -87,17 +87,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work (parsing pages, splitting texts) at least one task per core.
+def deal_out(df: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by ``key`` before costly work on each (parsing pages, splitting texts).
 
-    A table stored as a few large Parquet row groups scans in a few tasks; when
-    ``df`` has fewer partitions than the cluster has cores, its rows are dealt
-    round-robin over that many.  A large table already has more splits than
-    cores and is returned unchanged, so this never adds a shuffle at scale.
+    Files hold few large row groups, and long rows lie side by side; the fixed number
+    of partitions keeps Spark from gathering small ones in one task.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

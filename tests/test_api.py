@@ -86,3 +86,13 @@ def test_notify_batches_split(spark, sf_dir, duck):
     sql = directory.NOTIFY_BATCHES_SQL.replace("// 1000", "// 7")
     assert_same(got.drop("message"), duck, sql)
     assert max(r.batch_no for r in got.collect()) > 1
+
+
+def test_only_whole_json_objects(spark):
+    from pyspark.sql import functions as F
+
+    from tablewright.operators.jsondocs import parse_object
+
+    bodies = ['{"errcode":0} <html>', '{"a":1}', ' {"a":1} \n', '{"a":1},2', "[1]", "1 x", "", None, '{"a":1}{"b":2}']
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    assert {r.i for r in rows.where(parse_object(F.col("body")).isNotNull()).collect()} == {1, 2}

@@ -1,12 +1,13 @@
-"""Small operators: keeping rows without a filter, spreading work, sorted group scans, NULL-safe scans."""
+"""Small operators: keeping rows without a filter, row numbers, cycles, sorted group scans, NULL-safe scans."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators.graph import ancestors
 from tablewright.operators.relational import keep_rows
-from tablewright.operators.scan import carry_last, scan_sorted_groups
-from tablewright.sources.tables import spread
+from tablewright.operators.scan import carry_last, global_row_number, scan_sorted_groups
 
 
 def test_keep_rows_equals_filter(spark):
@@ -18,11 +19,17 @@ def test_keep_rows_equals_filter(spark):
     assert "Filter" not in keep_rows(df, cond)._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_spread_only_adds_partitions(spark):
-    small = spark.range(10).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide).rdd.getNumPartitions() == wide.rdd.getNumPartitions()
+def test_row_numbers_with_other_columns(spark):
+    """Wide rows and default partitions: every number from 1 occurs once, in order."""
+    n = 1_000_000
+    rows = spark.range(n).select((F.col("id") * 7919 % n).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("a"), F.lit("x").alias("b"))
+    wrong = global_row_number(rows, ["k"], "no").agg(F.count(F.lit(1)), F.sum((F.col("no") != F.col("k") + 1).cast("int"))).first()
+    assert tuple(wrong) == (n, 0)
+
+
+def test_ancestors_reject_a_cycle(spark):
+    with pytest.raises(ValueError):
+        ancestors(spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "node long, parent long"))
 
 
 def test_scan_sorted_groups_sees_each_group_in_order(spark):

@@ -57,3 +57,19 @@ def test_store_assets_once_per_url(spark, sf_dir, tmp_path):
         assert (r.content is None) == (r.error is not None)
         if r.content is not None:
             assert bytes(r.content).decode("utf-8") == r.url
+
+
+def test_messages_are_sent_until_accepted(spark):
+    """A made-up sender fails, then refuses with an error code, then accepts."""
+    from tablewright.operators.calls import deliver
+
+    answers = []
+
+    def send(key, payload):
+        answers.append(key)
+        if len(answers) < 4:
+            raise OSError("down")
+        return 200, '{"errcode": %d}' % (len(answers) < 6)
+
+    log = deliver(spark.createDataFrame([("k", "p")], "key string, payload string"), "key", "payload", send).toPandas()
+    assert log["success"].tolist() == [False] * 5 + [True]

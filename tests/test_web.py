@@ -121,3 +121,8 @@ def test_page_refetch_changes_against_sql(spark, folder):
     got = crawl.page_refetch_changes(spark, path)
     assert_same(got, duck_connection(path), crawl.PAGE_REFETCH_CHANGES_SQL)
     assert got.count() > 0
+
+
+def test_glob_sets_and_end():
+    assert re.search(urls.glob_regex("[]a]"), "]") and re.search(urls.glob_regex("[!]]x"), "ax")
+    assert re.search(urls.glob_regex("[]"), "[]") and not re.search(urls.glob_regex("a"), "a\n")
