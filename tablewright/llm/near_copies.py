@@ -19,9 +19,11 @@ from tablewright.llm.packs import (
 )
 from tablewright.sources.tables import cut_lineage
 
-SETS_SCHEMA = "id long, n long, same_as long, matches long, prefix array<long>, shared array<long>"
+SETS_SCHEMA = "id long, n long, same_as long, matches long, often long, prefix array<long>, shared array<long>"
 #: What comparing two whole sets costs, in list entries read while looking for candidates.
 VERIFY_COST = 50
+#: Shingles of at most so many documents are rare: one in common makes a pair a candidate.
+RARE = 128
 
 
 def shingle_sets(pack: Pack, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,8 +56,11 @@ def choose_prefix(frequency: np.ndarray, unique: int, percent: int) -> tuple[int
     return best + 1, int(lengths[best])
 
 
-def prefix_sets(packs: DataFrame, width: int, percent: int) -> DataFrame:
-    """A row per document: size of its set, the first document with the same set, and its prefix."""
+def prefix_sets(packs: DataFrame, width: int, percent: int, rare: int) -> DataFrame:
+    """A row per document: size of its set, the first document with the same set, and its prefix.
+
+    ``shared`` holds the shingles that other documents have too; ``often`` of them are not rare.
+    """
     bits = bucket_bits(packs)
     shift = np.uint64(64 - bits - KEY_BITS)
 
@@ -109,15 +114,15 @@ def prefix_sets(packs: DataFrame, width: int, percent: int) -> DataFrame:
         for i, n in enumerate(sizes.tolist()):
             end += n
             doc, first = int(pack.ids[i]), int(same_as[i])
-            matches, prefix, shared = 0, None, None
+            matches, often_shared, prefix, shared = 0, 0, None, None
             if n and doc == first and doc != NO_ID:
                 often = frequency[end - n : end] > 1
                 shared, f = values[end - n : end][often], frequency[end - n : end][often]
-                order = np.argsort(f, kind="stable")
+                order, often_shared = np.argsort(f, kind="stable"), int((f > rare).sum())
                 matches, length = choose_prefix(f[order], n - shared.size, percent)
                 prefix = shared[order[:length]].view(np.int64)
                 shared = shared.view(np.int64) if length else None
-            yield doc, n, first, matches, prefix, shared
+            yield doc, n, first, matches, often_shared, prefix, shared
 
     asked = per_row(packs, ask, MESSAGE_SCHEMA)
     answers = per_dest(asked, answer, MESSAGE_SCHEMA)
@@ -160,15 +165,52 @@ def leader_pairs(tokens: DataFrame) -> DataFrame:
     return best.select(F.col("id").alias("a"), F.explode(F.array_distinct(F.array("x", "y"))).alias("b"))
 
 
-def near_copy_groups(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 75) -> DataFrame:
+def candidates(tokens: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different groups that can be similar, by the shingles in both prefixes.
+
+    Pairs with a rare shingle in common come from short lists.  When both prefixes hold
+    all rare shingles of their documents, the overlap is at most the rare ones found plus
+    the smaller number of frequent ones; else all matches asked for are rare.  Pairs
+    without a rare one overlap in frequent shingles alone, so the long lists need only
+    documents that have enough of these, which leaves out most heavily edited copies.
+    """
+    enough = lambda common, n: (100 + percent) * common >= percent * n
+    least = lambda c: F.least(c, f"{c}_b")
+    columns = ("id", "n", "common", "often", "matches", "whole", "component")
+    tokens = (
+        tokens.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+        .withColumn("whole", F.col("length") >= F.col("common") - F.col("often"))
+        .withColumn("is_rare", F.col("place") < F.col("common") - F.col("often"))
+        .withColumn("bound", F.when(F.col("is_rare"), F.col("common")).otherwise(F.col("often")))
+    )
+    split = tokens.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("n").alias("least_n"))
+    left = tokens.join(split.where("x < y"), "token").where(enough(F.col("bound"), F.col("n") + F.col("least_n")))
+    left = cut_lineage(left.select("token", "bound", "is_rare", *columns), "near_copies")
+    other = left.select("token", *[F.col(c).alias(f"{c}_b") for c in ("bound", *columns)])
+    met = (
+        left.join(other, "token")
+        .where("id < id_b and component != component_b")
+        .where(enough(least("bound"), F.col("n") + F.col("n_b")))
+        .where(100 * least("n") >= percent * F.greatest("n", "n_b"))
+        .groupBy("id", "id_b").agg(
+            F.count_if("is_rare").alias("rare"), F.count(F.lit(1)).alias("met"), F.first(least("matches")).alias("asked"),
+            F.first(F.col("whole") & F.col("whole_b")).alias("whole"), F.first(least("often")).alias("often"), F.first(F.col("n") + F.col("n_b")).alias("n"),
+        )
+    )
+    similar = F.when(F.col("rare") == 0, F.col("met") >= F.col("asked")).when(F.col("whole"), enough(F.col("rare") + F.col("often"), F.col("n")))
+    return met.where(similar.otherwise(F.col("rare") >= F.col("asked"))).select(F.col("id").alias("a"), F.col("id_b").alias("b"))
+
+
+def near_copy_groups(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 75, rare: int = RARE) -> DataFrame:
     """Group documents that share at least ``percent`` of the distinct ``width``-word shingles of both.
 
     Words are lower-cased (A to Z).  Shingles are ordered by how many documents hold
     them, rare ones first.  Two similar documents must share some of their first
     shingles; each document picks how many matches to ask for, and lengthens its
     prefix accordingly.  Documents with equal sets are one from there on.  First every
-    document is compared with the leaders of its lists; then every pair that meets
-    often enough and is not yet in one group.  All links are checked on whole sets.
+    document is compared with the leaders of its lists; then every pair that can still
+    be similar and is not yet in one group.  All links are checked on whole sets.
+    ``rare`` divides short lists from long ones; it changes the work, not the result.
 
     Returns ``id_col, n_shingles, component_id`` (the smallest id reachable by links),
     a row per input row.  Texts without words and rows without id link with nothing; a text
@@ -176,28 +218,16 @@ def near_copy_groups(docs: DataFrame, id_col: str, text_col: str, width: int = 5
     document in links; an empty table gives an empty result; other columns are not carried.
     """
     packs = cut_lineage(pack_texts(docs, id_col, text_col), "near_copies")
-    sets = cut_lineage(prefix_sets(packs, width, percent), "near_copies")
+    sets = cut_lineage(prefix_sets(packs, width, percent, rare), "near_copies")
     linked = sets.where("shared is not null")
-    tokens = linked.select("id", "n", F.size("shared").alias("common"), "matches", F.explode("prefix").alias("token"))
+    tokens = linked.select(
+        "id", "n", F.size("shared").alias("common"), "often", "matches", F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "token")
+    )
 
     close = cut_lineage(verified(leader_pairs(tokens), linked, percent), "near_copies")
     groups = components(close, "near_copies")
 
-    grouped = tokens.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
-    # A set's overlap with any other is at most its number of shared shingles, which rules out most heavily edited copies.
-    enough = lambda common, n: (100 + percent) * common >= percent * n
-    split = grouped.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("n").alias("least_n"))
-    left = grouped.join(split.where("x < y"), "token").where(enough(F.col("common"), F.col("n") + F.col("least_n")))
-    left = cut_lineage(left.select("token", "id", "n", "common", "matches", "component"), "near_copies")
-    other = left.select("token", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "common", "matches", "component")])
-    rest = (
-        left.join(other, "token")
-        .where("id < id_b and component != component_b")
-        .where(enough(F.least("common", "common_b"), F.col("n") + F.col("n_b")))
-        .where(100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
-        .groupBy("id", "id_b").agg(F.count(F.lit(1)).alias("met"), F.first(F.least("matches", "matches_b")).alias("asked"))
-        .where("met >= asked").select(F.col("id").alias("a"), F.col("id_b").alias("b"))
-    )
+    rest = candidates(tokens, groups, percent)
     links = close.unionByName(verified(rest, linked, percent))
     groups = components(links, "near_copies")
     named = F.when(F.col("id") != NO_ID, F.coalesce("component", "same_as"))

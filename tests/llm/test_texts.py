@@ -63,7 +63,8 @@ def test_repeats(texts):
         assert got[i].kept == kept.decode("utf-8", "ignore")
 
 
-def test_near_copies(texts):
+@pytest.mark.parametrize("rare", [6, 128])
+def test_near_copies(texts, rare):
     sets = {}
     for i, t, *_ in made_up_texts():
         w = [re.sub("[A-Z]", lambda c: c[0].lower(), x) for x in words_of(t)]
@@ -76,7 +77,7 @@ def test_near_copies(texts):
                     group[a] = group[b] = min(group[a], group[b])
         if all(group[group[a]] == group[a] for a in sets):
             break
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_groups(texts, "doc_id", "text").collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_groups(texts, "doc_id", "text", rare=rare).collect()}
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
