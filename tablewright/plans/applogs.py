@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import word_count
+from tablewright.functions.text import strip_ws, word_count
 from tablewright.operators import logs
 from tablewright.operators.relational import keep_rows
 from tablewright.operators.scan import carry_last, running_sum
@@ -36,6 +36,9 @@ ERROR_RULES = [
 ]
 DIGEST_LEVELS = ["ERROR", "CRITICAL"]
 
+# What makes messages of one kind differ: name of the count, pattern, replacement.
+SHAPE_RULES = [("brackets", r"\[[^\]]*\]", "[*]"), ("numbers", "[0-9]+", "#"), ("words", "[\u4e00-\u9fff]+", "~")]
+
 
 def _logs(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "app_logs")
@@ -210,6 +213,44 @@ def normalize_log_times(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def records(lines: DataFrame, lines_per_bucket: int = 10_000) -> DataFrame:
+    """Join the lines of each (host, file) into records, which start at lines with a bracketed time.
+
+    Lines before the first such line form a record of their own.  ``error`` is the last
+    line of a record with a traceback.  Long files are scanned in buckets of lines.
+    """
+    stamp = r"^\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}\]"
+    marked = lines.select("log_id", "host", "file", "line_no", "line", F.when(F.col("line").rlike(stamp), F.col("log_id")).alias("start"))
+    bucket = F.floor(F.col("line_no") / lines_per_bucket)
+    opened = carry_last(marked, ["host", "file"], ["line_no", "log_id"], "start", bucket, "opener", include_current=True)
+    place = F.struct("line_no", "log_id")
+    last = F.max_by("line", F.when(F.col("line").rlike(r"\S"), place))
+    return opened.groupBy("host", "file", "opener").agg(
+        F.min_by("log_id", place).alias("log_id"), F.count(F.lit(1)).alias("lines"),
+        F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "log_id", "line")))["line"], "\n").alias("text"),
+        F.when(F.bool_or(F.col("line").startswith("Traceback (most recent call last):")), strip_ws(last)).alias("error"),
+    ).select("log_id", "host", "file", F.col("opener").isNotNull().alias("stamped"), "lines", "text", "error")
+
+
+def log_records(spark: SparkSession, source: str) -> DataFrame:
+    """Whole log records: a stamped line with the traceback and other lines that follow it."""
+    return records(_logs(spark, source))
+
+
+def log_shapes(spark: SparkSession, source: str) -> DataFrame:
+    """Messages that differ only in values, counted by shape.
+
+    Bracketed text, then digits, then Chinese words are replaced, and the replacements counted.
+    """
+    shaped = keep_rows(parsed_logs(spark, source), F.col("parsed")).withColumn("shape", F.col("message"))
+    for name, pattern, put in SHAPE_RULES:
+        shaped = shaped.withColumn(name, F.regexp_count("shape", F.lit(pattern))).withColumn("shape", F.regexp_replace("shape", pattern, put))
+    return shaped.groupBy("level", "shape").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(name).alias(name) for name, _, _ in SHAPE_RULES], F.count_distinct("host").alias("hosts"),
+        F.min("log_time").alias("first_time"), F.max("log_time").alias("last_time"), F.min("log_id").alias("sample_id"),
+    )
+
+
 _PARSE_DUCK = r"""
 WITH m AS (
   SELECT log_id, host, line,
@@ -296,3 +337,26 @@ SELECT log_id, utc_ts, CAST(floor(epoch_us(utc_ts) / 1000000) AS BIGINT) AS epoc
        strftime(utc_ts, '%Y-%m-%d %H:%M:%S') AS stamp
 FROM p
 """
+
+LOG_RECORDS_SQL = r"""
+WITH m AS (
+  SELECT *, last_value(CASE WHEN regexp_matches(line, '^\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}\]') THEN log_id END IGNORE NULLS)
+    OVER (PARTITION BY host, file ORDER BY line_no, log_id ROWS UNBOUNDED PRECEDING) AS opener
+  FROM app_logs
+)
+SELECT arg_min(log_id, (line_no, log_id)) AS log_id, host, file, opener IS NOT NULL AS stamped, count(*) AS lines,
+       string_agg(line, chr(10) ORDER BY line_no, log_id) AS text,
+       CASE WHEN bool_or(starts_with(line, 'Traceback (most recent call last):'))
+            THEN regexp_replace(arg_max(line, (line_no, log_id)) FILTER (regexp_matches(line, '\S')), '^\s+|\s+$', '', 'g') END AS error
+FROM m GROUP BY host, file, opener
+"""
+
+LOG_SHAPES_SQL = f"""
+WITH a AS (SELECT *, regexp_replace(message, '\\[[^\\]]*\\]', '[*]', 'g') AS s1 FROM ({_PARSE_DUCK}) WHERE parsed),
+b AS (SELECT *, regexp_replace(s1, '[0-9]+', '#', 'g') AS s2 FROM a)
+SELECT level, regexp_replace(s2, '[一-鿿]+', '~', 'g') AS shape, count(*) AS n,
+       sum(len(regexp_extract_all(message, '\\[[^\\]]*\\]'))) AS brackets, sum(len(regexp_extract_all(s1, '[0-9]+'))) AS numbers,
+       sum(len(regexp_extract_all(s2, '[一-鿿]+'))) AS words, count(DISTINCT host) AS hosts,
+       min(log_time) AS first_time, max(log_time) AS last_time, min(log_id) AS sample_id
+FROM b GROUP BY 1, 2
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.timecols import utc_timestamp
 from tablewright.operators.relational import snapshot_diff
 from tablewright.sources import structured_text as st
-from tablewright.sources.tables import new_output_path, read_table, write_parquet
+from tablewright.sources.tables import cut_lineage, new_output_path, read_table, write_parquet
 
 UPSERT_CUTOFF = "2024-03-15 00:00:00"
 HISTORY_LEFT = "2024-03-10 00:00:00"
@@ -96,6 +96,42 @@ def job_fields(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def schedule_values(field: Column, low: int, high: int) -> Column:
+    """The values of a schedule field (``*``, numbers, ranges, steps, comma-separated), or NULL when it is not of that form."""
+    form = r"^(?:(\*)|([0-9]+)-([0-9]+))(?:/([0-9]+))?$|^([0-9]+)$"
+    number = lambda part, i: F.regexp_extract(part, form, i).try_cast("decimal(38,0)")
+
+    def span(part: Column) -> Column:
+        every, one = F.regexp_extract(part, form, 1) == "*", number(part, 5)
+        step = F.when(F.regexp_extract(part, form, 4) == "", 1).otherwise(number(part, 4))
+        first = F.when(every, low).otherwise(F.coalesce(one, number(part, 2)))
+        last = F.when(every, high).otherwise(F.coalesce(one, number(part, 3)))
+        good = part.rlike(form) & (first >= low) & (first <= last) & (last <= high) & (step >= 1)
+        return F.when(good, F.filter(F.sequence(F.lit(low), F.lit(high)), lambda v: (v >= first) & (v <= last) & ((v - first) % step == 0)))
+
+    spans = F.transform(F.split(field, ",", -1), span)
+    return F.when(F.forall(spans, lambda s: s.isNotNull()), F.flatten(spans))
+
+
+def schedule_load(specs: DataFrame) -> DataFrame:
+    """Add ``starts`` to rows with a ``spec``: the (weekday, hour) pairs in which it starts a job, Monday being 0; NULL if unusable."""
+    parts = F.split(F.regexp_replace("spec", r"^\s+|\s+$", ""), r"\s+")
+    fields = specs.withColumn("_f", F.when((F.size(parts) == 5) & (parts[2] == "*") & (parts[3] == "*"), parts))
+    hours, days = schedule_values(F.col("_f")[1], 0, 23), schedule_values(F.col("_f")[4], 0, 7)
+    pairs = F.flatten(F.transform(days, lambda d: F.transform(hours, lambda h: F.struct(((d + 6) % 7).alias("weekday"), h.alias("hour")))))
+    return fields.withColumn("starts", F.array_distinct(pairs)).drop("_f")
+
+
+def job_schedule_load(spark: SparkSession, source: str) -> DataFrame:
+    """Jobs that start in each hour of the week; jobs without a usable schedule are written aside."""
+    jobs = last_change(_changes(spark, source)).where("action = 'put'").select("job_name", st.xml_fields(F.col("xml"), JOB_FIELD_PATHS).alias("f"))
+    jobs = cut_lineage(schedule_load(jobs.select("job_name", F.when(~F.col("f.malformed"), F.col("f.spec")).alias("spec"))), "job_schedule_load")
+    write_parquet(jobs.where("starts is null").select("job_name", "spec"), new_output_path(spark, "job_schedule_load", "unscheduled"))
+    week = spark.range(168).select((F.col("id") / 24).cast("int").alias("weekday"), (F.col("id") % 24).cast("int").alias("hour"))
+    counts = jobs.select(F.inline("starts")).groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("jobs"))
+    return week.join(counts, ["weekday", "hour"], "left").select("weekday", "hour", F.coalesce("jobs", F.lit(0)).cast("long").alias("jobs"))
+
+
 def job_xml_patch(spark: SparkSession, source: str, edits=None) -> DataFrame:
     """Every put definition with an ordered list of path edits applied.
 

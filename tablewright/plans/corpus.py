@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import has_nul, newline_lines, normalize_whitespace, word_count
+from tablewright.functions.text import collapse_spaces, has_nul, newline_lines, normalize_whitespace, word_count
 from tablewright.sources.tables import deal_out, read_table
 
 # Extraction rules, numbered from 1: e-mail addresses, http(s) URLs, digit runs of 11 or more.
@@ -93,6 +93,24 @@ def word_transitions(spark: SparkSession, source: str) -> DataFrame:
     return transitions(_documents(spark, source).where(F.col("text").isNotNull()))
 
 
+def char_predictions(spark: SparkSession, source: str) -> DataFrame:
+    """The likeliest next character after each run of up to four, over the paragraphs of all documents.
+
+    The end of a paragraph counts as a next character, NULL.  Runs come from zipping
+    the characters with themselves shifted, and are counted with a map-side combine.
+    """
+    paragraphs = deal_out(_documents(spark, source).where("text is not null"), "text").select(F.explode(F.split("text", "\n\n")).alias("p"))
+    chars = paragraphs.select(F.split(collapse_spaces(F.col("p")), "").alias("c"), collapse_spaces(F.col("p")).alias("p")).where("p != ''")
+    framed = chars.select(F.concat(F.array_repeat(F.lit(""), 4), "c", F.array(F.lit(None).cast("string"))).alias("s"))
+    shifted = [F.slice("s", i + 1, F.size("s") - 4).alias(x) for i, x in enumerate(["c4", "c3", "c2", "c1", "next"])]
+    seen = framed.select(F.inline(F.arrays_zip(*shifted))).select(F.concat("c4", "c3", "c2", "c1").alias("context"), "next")
+    counts = seen.groupBy("context", "next").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min_by(F.struct("next", "n"), F.struct(-F.col("n"), F.col("next").isNull(), F.col("next")))
+    return counts.groupBy("context").agg(F.sum("n").alias("total"), best.alias("b")).select(
+        "context", "total", "b.next", "b.n", (F.col("b.n") / F.col("total")).alias("p")
+    )
+
+
 def checksum_groups(spark: SparkSession, source: str) -> DataFrame:
     """MD5 and size of each document, with the size and first id of its identical-content group.
 
@@ -222,3 +240,17 @@ SELECT 1 AS rule_no, CAST(sum(r1) AS BIGINT) AS hits, CAST(count(*) FILTER (WHER
 UNION ALL SELECT 2, CAST(sum(r2) AS BIGINT), CAST(count(*) FILTER (WHERE r2 > 0) AS BIGINT) FROM c
 UNION ALL SELECT 3, CAST(sum(r3) AS BIGINT), CAST(count(*) FILTER (WHERE r3 > 0) AS BIGINT) FROM c
 """
+
+CHAR_PREDICTIONS_SQL = r"""
+WITH p AS (
+  SELECT trim(regexp_replace(unnest(string_split(text, chr(10) || chr(10))), '[ \t\n\r\x0b\f]+', ' ', 'g')) AS p FROM documents WHERE text IS NOT NULL
+), c AS (
+  SELECT p, unnest(range(1, length(p) + 2)) AS i FROM p WHERE p <> ''
+), n AS (
+  SELECT substring(p, greatest(1, i - 4), least(4, i - 1)) AS context, CASE WHEN i <= length(p) THEN substring(p, i, 1) END AS next, count(*) AS n
+  FROM c GROUP BY ALL
+)
+SELECT context, total, next, n, n / total AS p FROM (
+  SELECT *, sum(n) OVER (PARTITION BY context) AS total, row_number() OVER (PARTITION BY context ORDER BY n DESC, next NULLS LAST) AS k FROM n
+) WHERE k = 1
+"""

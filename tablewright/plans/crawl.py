@@ -11,7 +11,7 @@ from tablewright.functions import urls
 from tablewright.operators import web
 from tablewright.operators.scan import global_row_number
 from tablewright.sources import html
-from tablewright.sources.tables import new_output_path, read_table, write_parquet
+from tablewright.sources.tables import cut_lineage, new_output_path, read_table, write_parquet
 
 FRONTIER_CUTOFF = "2024-03-15 00:00"
 GLOB_PATTERNS = [
@@ -167,6 +167,59 @@ def draw_results(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def draw_ball_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Per ball, how often it was drawn, when last, and how many draws it has been missing since.
+
+    Of several pages with one issue the latest counts.
+    """
+    times = ok_pages(spark, source).select("page_id", "fetched_at")
+    pages = _draw_fields(spark, source).where(F.col("issue").rlike("^[0-9]{1,18}$")).join(times, "page_id")
+    latest = pages.groupBy(F.col("issue").cast("long").alias("issue")).agg(
+        F.max_by(F.struct(F.col("red_balls").alias("red"), F.col("blue_balls").alias("blue")), F.struct("fetched_at", "page_id")).alias("balls")
+    )
+    draws = cut_lineage(global_row_number(latest, ["issue"], "draw_no"), "draw_ball_stats")
+    total = draws.count()
+    names = lambda c: F.array_distinct(F.filter(F.transform(f"balls.{c}", strip_ws), lambda b: b != ""))
+    drawn = [draws.select("issue", "draw_no", F.lit(c).alias("colour"), F.explode(names(c)).alias("ball")) for c in ("red", "blue")]
+    return drawn[0].unionByName(drawn[1]).groupBy("colour", "ball").agg(
+        F.count(F.lit(1)).alias("draws"), (F.count(F.lit(1)) / F.lit(total)).alias("share"),
+        F.max("issue").alias("last_issue"), (F.lit(total) - F.max("draw_no")).cast("long").alias("missing"),
+    )
+
+
+def url_uuid(url: Column) -> Column:
+    """Version-5 UUID of a URL in the URL namespace."""
+    h = F.sha1(F.concat(F.unhex(F.lit("6ba7b8119dad11d180b400c04fd430c8")), F.encode(url, "UTF-8")))
+    variant = F.substring(F.lit("89ab"), F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4 + 1, F.lit(1))
+    return F.concat_ws(
+        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.concat(F.lit("5"), F.substring(h, 14, 3)),
+        F.concat(variant, F.substring(h, 18, 3)), F.substring(h, 21, 12),
+    )
+
+
+def topic_archive(spark: SparkSession, source: str) -> DataFrame:
+    """All crawled topics under a stable id: newest good copy, title, images, fetches and versions; written as a table."""
+    url = urls.drop_fragment(F.col("url"))
+    site = F.regexp_extract(url, "^[^:/?#]+://[^/?#]*", 0)
+    fetches = read_table(spark, source, "crawl_pages").where(urls.url_path(F.col("url")).startswith("/group/topic/")).select(
+        F.concat(F.lower(site), F.substring(url, F.length(site) + 1, F.length(url))).alias("topic_url"), "page_id", "fetched_at",
+        F.when(F.col("http_status") == 200, F.sha2("html", 256)).alias("version"),
+    )
+    good = F.when(F.col("version").isNotNull(), F.struct("fetched_at", "page_id"))
+    topics = fetches.groupBy("topic_url").agg(
+        F.max(good).alias("newest"), F.count(F.lit(1)).alias("fetches"), F.count_distinct("version").alias("versions")
+    ).where("newest is not null").select("topic_url", "newest.page_id", "newest.fetched_at", "fetches", "versions")
+    topics = cut_lineage(topics, "topic_archive")
+    pages = ok_pages(spark, source).join(topics.select("page_id"), "page_id", "left_semi")
+    titles = html.elements(pages, tags=["title"]).groupBy("page_id").agg(F.min_by("text", "pos").alias("title"))
+    images = _figures(pages).groupBy("page_id").agg(F.count(F.lit(1)).alias("images"))
+    archive = topics.join(titles, "page_id", "left").join(images, "page_id", "left").select(
+        "topic_url", url_uuid(F.col("topic_url")).alias("topic_uuid"), "page_id", "fetched_at", collapse_spaces(F.col("title")).alias("title"),
+        F.coalesce("images", F.lit(0)).cast("int").alias("images"), "fetches", "versions",
+    )
+    return write_parquet(archive, new_output_path(spark, "topic_archive", "archive"))
+
+
 def draw_summary_lines(spark: SparkSession, source: str) -> DataFrame:
     """One printable summary line per draw page; missing values print as None."""
     f = _draw_fields(spark, source)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.calls import call_per_key
+from tablewright.functions.timecols import MICROS_PER_DAY, utc_timestamp
 from tablewright.plans import crawl
 from tablewright.sources.tables import new_output_path, read_table, write_parquet
 
@@ -21,6 +22,15 @@ FUNNEL_STAGES = {"view": 1, "click": 2, "signup": 3, "purchase": 4}
 LISTING_STEP = 25
 LISTING_BOUND = 1000
 
+# First bytes of image formats, in hexadecimal.
+IMAGE_HEADERS = [
+    ("jpeg", "^FFD8FF"),
+    ("png", "^89504E470D0A1A0A"),
+    ("gif", "^47494638"),
+    ("bmp", "^424D"),
+    ("webp", "^52494646.{8}57454250"),
+]
+
 
 def funnel_stage(event_type: str) -> dict:
     """A lookup standing in for an outside service: the funnel stage of an event type."""
@@ -112,6 +122,36 @@ def asset_store(spark: SparkSession, source: str, fetch: Callable[[str], bytes])
     return store_assets(images, fetch, new_output_path(spark, "asset_store", "assets"))
 
 
+def fetched_images(spark: SparkSession, source: str) -> DataFrame:
+    """Bytes of the topic images, once per image URL, from the newest fetch that returned an image.
+
+    Answers that are empty or no image (error pages with status 200) do not count;
+    images never fetched are left out.  Returns what was stored.
+    """
+    images = crawl.topic_image_crawl(spark, source).groupBy(F.col("src").alias("url")).agg(
+        F.min("page_id").alias("page_id"), F.first("suffix").alias("suffix")
+    )
+    head = F.hex(F.substring("body", 1, 12))
+    kind = F.coalesce(*[F.when(head.rlike(pattern), F.lit(name)) for name, pattern in IMAGE_HEADERS])
+    fetches = read_table(spark, source, "image_fetches").where("http_status = 200").withColumn("format", kind).where("format is not null")
+    newest = fetches.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("f")).select("url", "f.fetch_id")
+    assets = fetches.join(newest, ["url", "fetch_id"], "left_semi").join(images, "url").select(
+        "url", "page_id", "suffix", "format", "fetch_id", "fetched_at", F.sha2("body", 256).alias("sha256"), F.length("body").cast("long").alias("n_bytes"), "body"
+    )
+    return write_parquet(assets, new_output_path(spark, "fetched_images", "assets"))
+
+
+def storage_age(spark: SparkSession, source: str, as_of: str = "2024-03-29 00:00:00") -> DataFrame:
+    """Size times age in years of 365 days per file, cut to an integer, with a total per folder (``file_id`` NULL).
+
+    Files without size or time have NULL and add nothing to the total.
+    """
+    years = (F.unix_micros(utc_timestamp(as_of)) - F.unix_micros("modified_at")) / (365 * MICROS_PER_DAY)
+    files = read_table(spark, source, "stored_files").select("folder", "file_id", "name", (F.col("size_bytes") * years).cast("long").alias("byte_years"))
+    totals = files.groupBy("folder").agg(F.sum("byte_years").alias("byte_years"))
+    return files.unionByName(totals, allowMissingColumns=True)
+
+
 ENRICH_BY_KEY_SQL = """
 SELECT event_id, user_id, event_type,
        CASE event_type WHEN 'view' THEN 1 WHEN 'click' THEN 2 WHEN 'signup' THEN 3 WHEN 'purchase' THEN 4 END AS stage,
@@ -135,3 +175,12 @@ SELECT regexp_extract(base, '/group/([^/]+)/discussion$', 1) AS group_name, CAST
        w.base || '?start=' || CAST(page_offset AS VARCHAR) AS url, p.page_id, p.fetched_at, CAST(length(p.html) AS INTEGER) AS html_chars
 FROM w JOIN latest ON latest.url = w.base || '?start=' || CAST(page_offset AS VARCHAR)
 """
+
+STORAGE_AGE_SQL = """
+WITH f AS (
+  SELECT folder, file_id, name,
+         CAST(trunc(size_bytes * ((epoch_us(TIMESTAMP '2024-03-29') - epoch_us(modified_at)) / (365 * 86400000000))) AS BIGINT) AS byte_years
+  FROM stored_files
+)
+SELECT * FROM f UNION ALL SELECT folder, NULL, NULL, sum(byte_years) FROM f GROUP BY folder
+"""

@@ -61,6 +61,7 @@ def assign_codes(spark: SparkSession, source: str, seed: str = CODE_SEED) -> Dat
     return coded.join(counts, "code").select("member_id", "code", "collisions")
 
 
+CONTACT_TEMPLATE = "${name}您好，请确认您在${dept}登记的手机号${mobile}，短信费$$0.1。"
 _PLACEHOLDER = re.compile(r"\$(?:(\$)|([_a-z][_a-z0-9]*)|\{([_a-z][_a-z0-9]*)\})", re.IGNORECASE | re.ASCII)
 
 
@@ -95,6 +96,31 @@ def render_templates(spark: SparkSession, source: str, template: str = NOTICE_TE
     return joined.select("member_id", text.alias("text"))
 
 
+def render_strict(template: str, values: dict[str, Column]) -> tuple[Column, Column]:
+    """The filled template, and the first placeholder without a value; one of the two is NULL.
+
+    A name that ``values`` lacks altogether is an error.
+    """
+    parts, missing, pos = [], [F.lit(None).cast("string")], 0
+    for m in _PLACEHOLDER.finditer(template):
+        name = m.group(2) or m.group(3)
+        parts += [F.lit(template[pos : m.start()]), F.lit("$") if m.group(1) else values[name]]
+        if name:
+            missing.append(F.when(values[name].isNull(), F.lit(name)))
+        pos = m.end()
+    return F.concat(*parts, F.lit(template[pos:])), F.coalesce(*missing)
+
+
+def contact_check_mail(spark: SparkSession, source: str) -> DataFrame:
+    """A mail to each active member to confirm their contact data; mails with a missing value are also written aside."""
+    departments = read_table(spark, source, "departments").select("dept_id", F.col("name").alias("dept"))
+    members = _staff(spark, source).where("active and email is not null").join(departments, "dept_id", "left")
+    text, missing = render_strict(CONTACT_TEMPLATE, {"name": strip_ws(F.col("name")), "dept": F.col("dept"), "mobile": F.col("mobile")})
+    mails = members.select("member_id", F.col("email").alias("mail_to"), text.alias("text"), missing.alias("missing"))
+    write_parquet(mails.where("missing is not null"), new_output_path(spark, "contact_check_mail", "held_back"))
+    return mails
+
+
 def sql_literal(c: Column) -> Column:
     """A single-quoted SQL string literal with quotes doubled, or NULL written as NULL."""
     return F.when(c.isNull(), F.lit("NULL")).otherwise(F.concat(F.lit("'"), F.replace(c, F.lit("'"), F.lit("''")), F.lit("'")))
@@ -292,3 +318,13 @@ SELECT 'created' AS stage, n AS rows_written, n AS rows_after, n = k AS key_uniq
 UNION ALL SELECT 'appended', e, n + e, n = k AND e = 0 FROM a
 UNION ALL SELECT 'dropped', 0, NULL, NULL
 """
+
+CONTACT_CHECK_MAIL_SQL = r"""
+WITH v AS (
+  SELECT s.member_id, s.email AS mail_to, regexp_replace(s.name, '^\s+|\s+$', '', 'g') AS name, d.name AS dept, s.mobile
+  FROM staff s LEFT JOIN departments d USING (dept_id) WHERE s.active AND s.email IS NOT NULL
+)
+SELECT member_id, mail_to, name || '您好，请确认您在' || dept || '登记的手机号' || mobile || '，短信费$0.1。' AS text,
+       CASE WHEN name IS NULL THEN 'name' WHEN dept IS NULL THEN 'dept' WHEN mobile IS NULL THEN 'mobile' END AS missing
+FROM v
+"""
