@@ -14,7 +14,7 @@ from tablewright.llm.mixing import mix_sources, word_count
 from tablewright.llm.near_copies import near_copy_groups
 from tablewright.llm.repeats import remove_repeats
 from tablewright.llm.repetition import check_quality
-from tablewright.llm.url_templates import Rule, judge_urls
+from tablewright.llm.url_templates import Rule, judge_urls, readable
 from tablewright.llm.vectors import link_vectors
 from tablewright.sources.tables import new_output_path, read_table
 
@@ -35,8 +35,8 @@ def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def judge_page_urls(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Allow or block each crawled page by its URL."""
-    return judge_urls(read_table(spark, source_dir, "pages"), "page_id", "url", URL_RULES)
+    """Allow or block each crawled page by its URL; sections without a rule by how many of their pages are readable."""
+    return judge_urls(read_table(spark, source_dir, "pages"), "page_id", "url", URL_RULES, readable(F.col("html")))
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

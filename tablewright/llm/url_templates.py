@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Comments, scripts, styles and tags; an unclosed one runs to the end, so that each is read once.
+MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1[^>]*(?:>|\z)|\z)|<[a-z/!?][^>]*(?:>|\z)"
+#: Symbols as shown to a reader: other character references stand for letters or punctuation.
+SYMBOL = r"[*$%|<>]|(?<!&)#|&(?:amp|lt|gt);|&(?!#?\w{1,31};)"
 
 
 class Rule(NamedTuple):
@@ -28,6 +32,13 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, UPPER, LOWER), path
 
 
+def readable(html: Column, min_letters: int = 100, max_symbols: float = 0.03) -> Column:
+    """Whether a page shows text: enough letters of any script, and few symbols per letter; NULL for NULL."""
+    text = F.regexp_replace(html, MARKUP, " ")
+    letters = F.length(F.regexp_replace(F.regexp_replace(text, r"&#?\w{1,31};", ""), r"[^\p{L}\p{M}]+", ""))
+    return (letters >= min_letters) & (F.regexp_count(text, F.lit(SYMBOL)) <= max_symbols * letters)
+
+
 def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The longest fitting rule as ``struct<rule, verdict>``, NULL where none fits."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -71,7 +82,9 @@ def merged_purity(templates: DataFrame, prior: float, strength: float, z: float)
     ``templates`` has ``host, parent, last, allow, block``.  Siblings with labels are
     ordered by smoothed purity; a new pool starts where two neighbours differ by
     more than ``z`` standard errors.  Adds ``purity``, the smoothed share of allowed
-    labels in the pool; templates without labels keep the prior.
+    labels in the pool, or in the template alone where that differs as clearly from
+    its pool (small templates can link a bad and a clean one); templates without
+    labels keep the prior.
     """
     smoothed = lambda allow, seen: (allow + strength * prior) / (seen + strength)
     t = templates.withColumn("seen", F.col("allow") + F.col("block")).withColumn("own", smoothed(F.col("allow"), F.col("seen")))
@@ -82,8 +95,10 @@ def merged_purity(templates: DataFrame, prior: float, strength: float, z: float)
     apart = gap > z * F.sqrt(F.col("variance") + F.lag("variance").over(siblings))
     t = t.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0))).withColumn("pool", F.sum("apart").over(siblings))
     pool = Window.partitionBy("host", "parent", "labelled", "pool")
-    purity = smoothed(F.sum("allow").over(pool), F.sum("seen").over(pool))
-    return t.withColumn("purity", F.when(F.col("labelled"), purity).otherwise(F.lit(prior))).select("host", "parent", "last", "purity")
+    t = t.withColumn("pooled", smoothed(F.sum("allow").over(pool), F.sum("seen").over(pool)))
+    alone = F.abs(F.col("own") - F.col("pooled")) > z * F.sqrt("variance")
+    purity = F.when(~F.col("labelled"), F.lit(prior)).when(alone, F.col("own")).otherwise(F.col("pooled"))
+    return t.select("host", "parent", "last", purity.alias("purity"))
 
 
 def judge_urls(
@@ -91,6 +106,7 @@ def judge_urls(
     id_col: str,
     url_col: str,
     rules: Sequence[Rule],
+    good: Column | None = None,
     min_share: float = 0.02,
     prior: float = 0.5,
     strength: float = 2.0,
@@ -99,21 +115,24 @@ def judge_urls(
 ) -> DataFrame:
     """Allow or block every URL: by the longest fitting rule, else by its path template.
 
-    The verdicts of the rules are the labels.  Per host, runs of digits and rare
-    path segments are generalised, sibling templates with similar labels are pooled,
-    and a URL that no rule fits is blocked when its pool's smoothed share of allowed
-    labels is below ``threshold``.
+    ``good`` labels the URLs, such as by what their pages hold; where it is NULL or not
+    given, the verdict of the fitting rule is the label.  Per host, runs of digits and
+    rare path segments are generalised, sibling templates with similar labels are
+    pooled, and a URL that no rule fits is blocked when the smoothed share of allowed
+    labels is below ``threshold``.  Templates without any label are allowed.
 
     Returns ``id_col, host, path, rule, verdict, purity``, one row per input row.  A
     NULL URL or one without ``://`` has an empty host and path; repeated rows and NULL
     ids are kept; an empty table gives an empty result; other columns are not carried.
     """
     host, path = url_parts(F.col(url_col))
-    u = urls.select(F.col(id_col).alias("_id"), host.alias("host"), path.alias("path"))
+    good = F.lit(None).cast("boolean") if good is None else good
+    u = urls.select(F.col(id_col).alias("_id"), host.alias("host"), path.alias("path"), good.alias("good"))
     u = u.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules))
     u = u.withColumn("shape", F.regexp_replace("path", "[0-9]+", "0"))
-    labelled = lambda verdict: F.sum((F.coalesce(F.col("found.verdict"), F.lit("")) == verdict).cast("long"))
-    shapes = u.groupBy("host", "shape").agg(
+    label = F.coalesce(F.when(F.col("good"), "allow").when(~F.col("good"), "block"), F.col("found.verdict"), F.lit(""))
+    labelled = lambda verdict: F.sum((F.col("label") == verdict).cast("long"))
+    shapes = u.withColumn("label", label).groupBy("host", "shape").agg(
         F.count(F.lit(1)).alias("n"), labelled("allow").alias("allow"), labelled("block").alias("block")
     )
     shapes = path_templates(shapes, min_share)

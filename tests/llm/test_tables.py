@@ -13,7 +13,7 @@ import pyarrow as pa
 from tablewright.llm import archives
 from tablewright.llm.mixing import mix_sources, take_mix, word_count
 from tablewright.llm.preferences import format_preferences
-from tablewright.llm.url_templates import Rule, judge_urls
+from tablewright.llm.url_templates import Rule, judge_urls, readable
 from tablewright.llm.vectors import link_vectors
 from tablewright.sources.tables import new_output_path
 from pyspark.sql import functions as F
@@ -51,6 +51,32 @@ def test_urls(spark):
     assert len(got) == len(rows) and {got[i].verdict for i in range(46, 86)} == {"allow"}
 
 
+def test_urls_without_a_rule_follow_their_pages(spark):
+    """The pages are made up: prose, and the symbols of a broken page."""
+    prose, broken = "<p>" + "Plain words of a page. " * 20, "<p>" + "w*** $$$ x### " * 40
+    sections = {"junk": (broken, 20), "news": (prose, 20), "en": (prose, 20), "es": (broken, 20), "few": (broken, 1), "one": (prose, 1)}
+    rows = [(f"http://a.net/{s}/{i}", html) for s, (html, n) in sections.items() for i in range(n)]
+    rows += [("http://a.net/junk/77", prose), ("http://a.net/junk/78", None), ("http://b.net/junk/1", None)]
+    linked = ("junk", "few", "one", "news")  # few and one are too small to differ from any neighbour
+    rows += [(f"http://c.net/{s}", sections[s][0]) for s in linked for _ in range(sections[s][1])]
+    urls = spark.createDataFrame(rows, "url string, html string")
+    got = judge_urls(urls, "url", "url", [Rule("block", "net", "/es/")], readable(F.col("html"))).collect()
+    blocked = {(r.host, r.path.split("/")[1]) for r in got if r.verdict == "block"}
+    assert blocked == {("a.net", "junk"), ("a.net", "es"), ("c.net", "junk")}
+    assert {r.verdict for r in got if r.path.startswith("/junk/") and r.host == "a.net"} == {"block"}
+
+
+def test_readable_pages(spark):
+    """The pages are made up."""
+    pages = {
+        "<script>var a = '***$$$###';" + "$" * 99 + "</script><p>" + "words " * 30: True, "<p>" + "\u6587\u5b57" * 60: True,
+        "&eacute;t&#233; words " * 30: True, "<!-- " + "words " * 50 + "-->Not found": False, "<style>" + "words " * 50: False,
+        "words &amp;&amp; " * 30: False, "": False, None: None,
+    }
+    rows = spark.createDataFrame([(p,) for p in pages], "html string")
+    assert {r[0]: r[1] for r in rows.select("html", readable(F.col("html"))).collect()} == pages
+
+
 def test_preferences(spark):
     schema = "pair long, turn int, role string, text string, part string"
     same = [(1, 0, "user", "hi", "p"), (1, 1, "assistant", None, "p"), (2, 0, "user", "a", None), (None, 0, "user", "z", None)]
