@@ -1,31 +1,39 @@
 """Plain text files as tables.
 
-``spark.read.text`` splits files into lines but drops their position, so a
-line number needs each file's order.  Each file is read whole
-(``wholetext``), one row per file, and split into numbered lines with
-``posexplode``; files are spread over tasks, and compressed files (``.gz``,
-``.bz2``) are decompressed by the codec matching their suffix.
+``spark.read.text`` splits files into lines but drops their position.  Here each
+line keeps the start of its file block and its place among the rows that its task
+read.  Large files are read in blocks by many tasks, and no file is held as one
+value; compressed files (``.gz``, ``.bz2``) are decompressed by the codec matching
+their suffix, those that cannot be split (``.gz``) as a stream in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
-def split_lines(text):
-    """Lines of ``text`` split on LF only; a final LF does not start a new line."""
-    parts = F.split(text, "\n", -1)
-    trimmed = F.when(text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(trimmed)
+from tablewright.sources.tables import cut_lineage
 
 
 def text_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """(file, line_no from 1, line) for every line of every text file under ``path``."""
-    reader = spark.read
+    """(file, line_no from 1, line) for every line of every text file under ``path``.
+
+    Lines end at LF only; a final LF does not start a new line.  The lines are stored
+    once with their places, so that the counts per block, which give each block the
+    number of its first line, always agree with them.
+    """
+    reader = spark.read.option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"))
-    return files.select("file", F.posexplode(split_lines(F.col("text"))).alias("pos", "line")).select(
-        "file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
+    placed = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
+    )
+    lines = cut_lineage(placed, "text_lines")
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("file", "block")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
+        .select("file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
     )
+    return lines.join(blocks, ["file", "block"]).select("file", (F.col("place") + F.col("shift")).alias("line_no"), "line")
