@@ -57,7 +57,7 @@ def corpus_stats(spark: SparkSession, source: str) -> DataFrame:
     return per_source.select("source", *cols).unionByName(total)
 
 
-def transitions(texts: DataFrame, text: str = "text") -> DataFrame:
+def transitions(texts: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Counts of each (w1, w2, next) word triple over paragraphs of ``text``, with ``p``.
 
     Paragraphs are split at blank lines; each is framed by two start markers
@@ -66,9 +66,10 @@ def transitions(texts: DataFrame, text: str = "text") -> DataFrame:
     lambda), and are counted with a map-side combine.  ``p`` divides by the
     count of the (w1, w2) context, a window whose partitions hold one row per
     distinct following word, so they are bounded by the vocabulary, not by the
-    size of the corpus.
+    size of the corpus.  Texts are dealt out by ``key``, so that copies of one text
+    spread over all tasks.
     """
-    paragraphs = deal_out(texts, text).select(
+    paragraphs = deal_out(texts.select(key, text), key).select(
         F.explode(F.split(F.col(text), r"\n[ \t]*(?:\n[ \t]*)*\n")).alias("para")
     ).select(F.regexp_replace("para", r"^\s+|\s+$", "").alias("para"))
     words = paragraphs.where(F.col("para") != "").select(F.split(F.col("para"), r"\s+").alias("w"))
@@ -99,7 +100,8 @@ def char_predictions(spark: SparkSession, source: str) -> DataFrame:
     The end of a paragraph counts as a next character, NULL.  Runs come from zipping
     the characters with themselves shifted, and are counted with a map-side combine.
     """
-    paragraphs = deal_out(_documents(spark, source).where("text is not null"), "text").select(F.explode(F.split("text", "\n\n")).alias("p"))
+    docs = _documents(spark, source).where("text is not null").select("doc_id", "text")
+    paragraphs = deal_out(docs, "doc_id").select(F.explode(F.split("text", "\n\n")).alias("p"))
     chars = paragraphs.select(F.split(collapse_spaces(F.col("p")), "").alias("c"), collapse_spaces(F.col("p")).alias("p")).where("p != ''")
     framed = chars.select(F.concat(F.array_repeat(F.lit(""), 4), "c", F.array(F.lit(None).cast("string"))).alias("s"))
     shifted = [F.slice("s", i + 1, F.size("s") - 4).alias(x) for i, x in enumerate(["c4", "c3", "c2", "c1", "next"])]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.plans import corpus
 from tests.oracle import assert_same, duck_connection
@@ -44,3 +45,15 @@ def test_edge_texts(spark):
         for i in range(len(seq) - 2):
             expected[tuple(seq[i : i + 3])] += 1
     assert got == dict(expected)
+
+
+def test_copies_of_a_text_spread_over_tasks(spark, tmp_path, monkeypatch):
+    """The documents are made up: 200 copies of one text."""
+    docs = spark.range(200).selectExpr("id AS doc_id", "'one text' AS text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    dealt, deal_out = [], corpus.deal_out
+    monkeypatch.setattr(corpus, "deal_out", lambda *args: dealt.append(deal_out(*args)) or dealt[-1])
+    corpus.word_transitions(spark, str(tmp_path))
+    corpus.char_predictions(spark, str(tmp_path))
+    tasks = [df.groupBy(F.spark_partition_id()).count().count() for df in dealt]
+    assert len(tasks) == 2 and min(tasks) > 4
