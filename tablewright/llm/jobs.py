@@ -14,6 +14,7 @@ from tablewright.llm.mixing import mix_sources, word_count
 from tablewright.llm.near_copies import near_copy_groups
 from tablewright.llm.repeats import remove_repeats
 from tablewright.llm.repetition import check_quality
+from tablewright.llm.sharding import assign_shards
 from tablewright.llm.url_templates import Rule, judge_urls, readable
 from tablewright.llm.vectors import link_vectors
 from tablewright.sources.tables import new_output_path, read_table
@@ -95,3 +96,13 @@ def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more; ``kept`` marks one of each group."""
     links = link_vectors(read_table(spark, source_dir, "embeddings"), "vec_id", "embedding", 0.9)
     return links.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deal all documents out to 40 shards, as many to each; ``size`` is the UTF-8 length plus 16 bytes for each record."""
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    docs = read_table(spark, source_dir, "documents")
+    sized = docs.select("doc_id", (F.octet_length(data) + 16).cast("long").alias("size"), F.crc32(data).alias("text_crc32"))
+    return assign_shards(sized, "doc_id", 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
