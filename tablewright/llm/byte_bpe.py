@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 import xxhash
 import zstandard
@@ -21,6 +22,8 @@ from tablewright.llm.packs import MESSAGE_SCHEMA, NO_ID, per_dest, per_row, span
 
 #: Splits a text into the parts that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters from which a word is a single match of the pattern.
+LONG_WORD = 32
 #: Words in a pack; the more, the fewer of them are distinct.
 PACK_WORDS = 3_000_000
 PACK_SCHEMA = "pack long, words binary, places binary"
@@ -36,16 +39,20 @@ def _encoding(vocabulary: bytes, pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=_ranks(vocabulary), special_tokens={})
 
 
-def words_of(text: str) -> list[str]:
-    """Cut a text before every space that follows a non-space.
+def words_of(text: str, pattern: str = SPLIT_PATTERN) -> list[str]:
+    """Cut a text before every space that follows a non-space, and what is long at every match of ``pattern``.
 
-    No match of the split pattern goes over such a place, so encoding the words one
-    by one gives the ids of the text.
+    No match goes over such a space, so encoding the words one by one gives the ids of
+    the text.  Scripts without spaces, line feeds and long blanks are cut as well.
     """
     if re.search(r"\s ", text):
-        return re.split(r"(?<=\S)(?= )", text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + w for w in rest]]
+        words = re.split(r"(?<=\S)(?= )", text)
+    else:
+        first, *rest = text.split(" ")
+        words = [first, *[" " + w for w in rest]]
+    if max(map(len, words)) <= LONG_WORD:
+        return words
+    return [p for w in words for p in ([w] if len(w) <= LONG_WORD else regex.findall(pattern, w))]
 
 
 def _squeeze(x: object) -> bytes:
@@ -62,7 +69,7 @@ class _Numbers(dict):
         return n
 
 
-def number_words(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> DataFrame:
+def number_words(docs: DataFrame, id_col: str, text_col: str, buckets: int, pattern: str) -> DataFrame:
     """Packs of texts: their distinct words by bucket, and the number of the word at each position."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +88,7 @@ def number_words(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> D
 
         for batch in batches:
             for i, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = words_of(text.as_py())
+                words = words_of(text.as_py(), pattern)
                 ids.append(i)
                 places.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
                 size += len(words)
@@ -110,7 +117,7 @@ def encode_texts(docs: DataFrame, id_col: str, text_col: str, vocabulary: bytes,
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     buckets = min(1 << 16, max(256, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    packs = number_words(docs, id_col, text_col, buckets)
+    packs = number_words(docs, id_col, text_col, buckets, pattern)
 
     def ask(row: dict) -> Iterator[tuple]:
         words, sizes = _expand(row["words"])
@@ -121,13 +128,13 @@ def encode_texts(docs: DataFrame, id_col: str, text_col: str, vocabulary: bytes,
                 yield bucket, row["pack"], _squeeze(words[end - n : end])
 
     def encode(bucket: int, held: list[tuple[int, bytes]]) -> Iterator[tuple]:
-        one = _encoding(shared.value, pattern).encode_ordinary
+        short, long_ = (_encoding(shared.value, p).encode_ordinary for p in (pattern, r"[\s\S]+"))
         known: dict[str, list[int]] = {}
         for pack, data in held:
             words = _expand(data)
             for w in words:
                 if w not in known:
-                    known[w] = one(w)
+                    known[w] = short(w) if len(w) <= LONG_WORD else long_(w)
             ids = [known[w] for w in words]
             flat = np.fromiter((t for x in ids for t in x), np.int32)
             yield pack, bucket, _squeeze((np.fromiter(map(len, ids), np.int32, len(ids)), flat))

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.hashing import ASCII_LOWER, Words, mixed
-from tablewright.llm.packs import NO_ID, Pack, pack_texts, per_row, read_pack
+from tablewright.llm.hashing import ASCII_LOWER, SLICE, mixed, word_parts
 
 FEATURE_BITS = 20
+#: Probability of the best grade from which a text is kept.
+KEEP_FROM = 0.8
 #: Bytes of letters in ASCII and of all characters beyond it.
 LETTER = np.array([chr(c).isalpha() or c >= 0x80 for c in range(256)])
 #: Texts as lower-case letters only, and as everything but letters.
@@ -31,26 +33,43 @@ class Model(NamedTuple):
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
 
-def text_features(pack: Pack) -> tuple[np.ndarray, np.ndarray]:
+def text_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed features of each text, as text number and feature.
 
     Features are the words without case and marks, the marks between them, and what
     tenth of the words are different ones.
     """
-    n, found = pack.ids.size, []
+    n, found, total = len(texts), [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
+    data, ends = np.frombuffer(b"\n".join([*texts, b""]), np.uint8), np.cumsum([len(t) + 1 for t in texts])
     for salt, table in enumerate((LETTERS, MARKS)):
-        words = Words(pack, table)
-        text = np.repeat(np.arange(n), np.diff(words.first))
-        feature = (mixed(words.hash + np.uint64(salt)) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
-        found.append(np.unique((text << FEATURE_BITS) | feature))
+        for start, _, value in word_parts(data, table):
+            text = np.searchsorted(ends, start, "right")
+            feature = (mixed(value + np.uint64(salt)) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+            found.append(np.unique((text << FEATURE_BITS) | feature))
+            if table is LETTERS:
+                total += np.bincount(text, minlength=n)
+        found = [np.unique(np.concatenate(found))]
         if table is LETTERS:
-            total, different = np.diff(words.first), np.bincount(found[0] >> FEATURE_BITS, minlength=n)
-            variety = mixed((10 * different // np.maximum(total, 1)).astype(np.uint64)) >> np.uint64(64 - FEATURE_BITS)
-            found.append((np.arange(n) << FEATURE_BITS) | variety.astype(np.int64))
-    pairs = np.concatenate(found)
+            different = np.bincount(found[0] >> FEATURE_BITS, minlength=n)
+            letters, found = found, []
+    variety = mixed((10 * different // np.maximum(total, 1)).astype(np.uint64)) >> np.uint64(64 - FEATURE_BITS)
+    pairs = np.concatenate([*letters, (np.arange(n) << FEATURE_BITS) | variety.astype(np.int64), *found])
     return pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
 
 
+def in_slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts as UTF-8, about a megabyte at a time, with the number of the first; NULL is empty."""
+    held, size, first = [], 0, 0
+    for i, text in enumerate(texts):
+        held.append(text.as_buffer().to_pybytes() if text.is_valid else b"")
+        size += len(held[-1])
+        if size >= SLICE:
+            yield first, held
+            held, size, first = [], 0, i + 1
+    if held:
+        yield first, held
+
+
 def fit_ordinal(text: np.ndarray, feature: np.ndarray, grade: np.ndarray, n_grades: int, steps: int = 300, noise: float = 0.5) -> Model:
     """Cumulative-link regression: P(grade >= k) = sigmoid(score - threshold k), with one score for all k.
 
@@ -116,31 +135,39 @@ def learn_grades(
     are ignored, and of several grades for one id the lowest counts.  Only the
     examples' features reach the driver.  Without examples every text gets even odds.
     """
-    g = grades.select(F.col(id_col).alias("_id"), F.col(grade_col).cast("int").alias("_grade")).dropna()
-    g = g.groupBy("_id").agg(F.min("_grade").alias("_grade")).orderBy(F.xxhash64("_id"), "_id").limit(examples)
-    chosen = {r[0]: r[1] for r in g.collect()}
-    ids = docs.sparkSession.createDataFrame(list(chosen.items()) or [(0, 0)], "_id long, _grade int")
-    texts = docs.join(F.broadcast(ids), F.col(id_col) == F.col("_id"), "left_semi")
-
-    def examples_of(row: dict) -> Iterator[tuple]:
-        text, feature = text_features(pack := read_pack(row))
-        yield pack.ids.tobytes(), text.astype(np.int32).tobytes(), feature.astype(np.int32).tobytes()
-
-    parts = per_row(pack_texts(texts, id_col, text_col), examples_of, "ids binary, text binary, feature binary").collect()
-    ids_, text, feature, n = [], [], [], 0
-    for p in parts:
-        own = np.frombuffer(p["ids"], np.int64)
-        ids_.append(own)
-        text.append(np.frombuffer(p["text"], np.int32) + n)
-        feature.append(np.frombuffer(p["feature"], np.int32))
-        n += own.size
-    joined = lambda x, kind: np.concatenate([np.zeros(0, kind), *x])
-    grade = np.array([chosen.get(i, 0) for i in joined(ids_, np.int64).tolist()], np.int64)
-    order = joined(text, np.int64)
-    return fit_ordinal(order, joined(feature, np.int64), grade, n_grades)
-
-
-def grade_texts(docs: DataFrame, id_col: str, text_col: str, model: Model, keep_from: float = 0.8) -> DataFrame:
+    g = grades.select(F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade")).dropna()
+    g = g.groupBy("id").agg(F.min("grade").alias("grade")).orderBy(F.xxhash64("id"), "id").limit(examples)
+    ids = docs.sparkSession.createDataFrame(g.collect(), g.schema)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(ids), "id")
+
+    def examples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, some in in_slices(batch.column(0)):
+                text, feature = text_features(some)
+                grade = batch.column(1).slice(first, len(some)).to_numpy()
+                columns = [pa.array([x.astype(np.int32).tobytes()]) for x in (grade, text, feature)]
+                yield pa.RecordBatch.from_arrays(columns, names=["grade", "text", "feature"])
+
+    grade, text, feature, n = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    for p in texts.select("text", "grade").mapInArrow(examples_of, "grade binary, text binary, feature binary").collect():
+        grade.append(np.frombuffer(p.grade, np.int32))
+        text.append(np.frombuffer(p.text, np.int32) + n)
+        feature.append(np.frombuffer(p.feature, np.int32))
+        n += grade[-1].size
+    return fit_ordinal(np.concatenate(text), np.concatenate(feature), np.concatenate(grade), n_grades)
+
+
+def _tails(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Score of each text, and its probabilities of grades 1, 2, ... or better."""
+    scores = [np.zeros(0)]
+    for _, some in in_slices(texts):
+        text, feature = text_features(some)
+        scores.append(np.bincount(text, model.weights[feature], len(some)))
+    score = np.concatenate(scores)
+    return score, model.at_least(score)
+
+
+def grade_texts(docs: DataFrame, id_col: str, text_col: str, model: Model, keep_from: float = KEEP_FROM) -> DataFrame:
     """Grade every text with ``model``.
 
     Returns ``id_col, score, expected_grade, p_best`` (probability of the best grade)
@@ -149,13 +176,28 @@ def grade_texts(docs: DataFrame, id_col: str, text_col: str, model: Model, keep_
     empty result; other columns are not carried.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    names = ["id", "score", "expected_grade", "p_best", "kept"]
+
+    def grade(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            score, tails = _tails(batch.column(1), shared.value)
+            figures = [pa.array(x) for x in (score, tails.sum(1), tails[:, -1], tails[:, -1] >= keep_from)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *figures], names=names)
+
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(grade, "id long, score double, expected_grade double, p_best double, kept boolean").withColumnRenamed("id", id_col)
+
+
+def keep_best(docs: DataFrame, text_col: str, model: Model, keep_from: float = KEEP_FROM) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text has the best grade with a probability of ``keep_from``.
+
+    Rows are judged one by one in the pass that grades them; nothing is shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
 
-    def grade(row: dict) -> Iterator[tuple]:
-        text, feature = text_features(pack := read_pack(row))
-        score = np.bincount(text, shared.value.weights[feature], pack.ids.size)
-        tails = shared.value.at_least(score)
-        ids = [None if i == NO_ID else i for i in pack.ids.tolist()]
-        yield from zip(ids, score.tolist(), tails.sum(1).tolist(), tails[:, -1].tolist(), (tails[:, -1] >= keep_from).tolist())
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_tails(batch.column(at), shared.value)[1][:, -1] >= keep_from))
 
-    schema = "id long, score double, expected_grade double, p_best double, kept boolean"
-    return per_row(pack_texts(docs, id_col, text_col), grade, schema).withColumnRenamed("id", id_col)
+    return docs.mapInArrow(keep, docs.schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.byte_bpe import decode_tokens, encode_texts
 from tablewright.llm.archives import read_archives, write_archives
-from tablewright.llm.grading import grade_texts, learn_grades
+from tablewright.llm.grading import Model, grade_texts, learn_grades
 from tablewright.llm.mixing import mix_sources, word_count
 from tablewright.llm.near_copies import near_copy_groups
 from tablewright.llm.repeats import remove_repeats
@@ -72,15 +72,15 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return check_quality(read_table(spark, source_dir, "documents"), "doc_id", "text")
 
 
-def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents graded 0 to 2, a point each for quality and for not being toxic, as learned from the labelled ones."""
-    grade = F.col("quality") + 1 - F.col("toxic")
-    return grade_texts(docs, "doc_id", "text", learn_grades(docs, "doc_id", "text", labels.withColumn("grade", grade), "grade", 3))
+def learned_grades(docs: DataFrame, labels: DataFrame) -> Model:
+    """Grades 0 to 2, a point each for quality and for not being toxic, as learned from the labelled documents."""
+    return learn_grades(docs, "doc_id", "text", labels.withColumn("grade", F.col("quality") + 1 - F.col("toxic")), "grade", 3)
 
 
 def grade_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grade all documents; ``kept`` tells which most likely have both points."""
-    return graded(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+    docs = read_table(spark, source_dir, "documents")
+    return grade_texts(docs, "doc_id", "text", learned_grades(docs, read_table(spark, source_dir, "labels")))
 
 
 def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:

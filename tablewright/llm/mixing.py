@@ -107,13 +107,13 @@ def take_mix(docs: DataFrame, mix: DataFrame, id_col: str, text_col: str) -> Dat
     all taken as the one of them that is taken most.  Columns stay as they are.
     """
     most = F.max(F.struct("repeats", "cut", "size")).alias("most")
-    taken = mix.where("taken > 0").groupBy(F.col(id_col).alias("_mix_id")).agg(most).select(
-        "_mix_id", F.col("most.repeats").alias("_repeats"), F.col("most.cut").alias("_cut"), F.col("most.size").alias("_size")
-    )
-    copies = F.expr("sequence(1, cast(_repeats + if(_cut > 0, 1, 0) as int))")
-    words = F.split(F.col(text_col), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.when(F.col(text_col).rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    part = F.array_join(F.slice(words, F.lit(1), (F.col("_cut") + lead).cast("int")), "")
-    joined = docs.join(taken, F.col(id_col).eqNullSafe(F.col("_mix_id"))).withColumn("_copy", F.explode(copies))
-    is_part = (F.col("_copy") > F.col("_repeats")) & (F.col("_cut") < F.col("_size"))
-    return joined.withColumn(text_col, F.when(is_part, part).otherwise(F.col(text_col))).select(docs.columns)
+    taken = mix.where("taken > 0").groupBy(F.col(id_col).alias("id")).agg(most).select("id", "most.*")
+    copies = F.expr("sequence(1, cast(repeats + if(cut > 0, 1, 0) as int))")
+    text = F.col("doc").getField(text_col)
+    words = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    lead = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
+    part = F.array_join(F.slice(words, F.lit(1), (F.col("cut") + lead).cast("int")), "")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))  # so that no column of theirs meets one of the mix
+    joined = whole.join(taken, F.col("doc").getField(id_col).eqNullSafe(F.col("id"))).withColumn("copy", F.explode(copies))
+    is_part = (F.col("copy") > F.col("repeats")) & (F.col("cut") < F.col("size"))
+    return joined.select(F.col("doc").withField(text_col, F.when(is_part, part).otherwise(text)).alias("doc")).select("doc.*")

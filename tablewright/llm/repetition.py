@@ -7,84 +7,89 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tablewright.llm.hashing import PrefixHashes, Words, mixed
+from tablewright.llm.hashing import SLICE, SPACE, PrefixHashes, Words, mixed
 from tablewright.llm.packs import NO_ID, Pack, pack_texts, per_row, read_pack, runs
 
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
-def suffix_ranks(first: np.ndarray) -> list[np.ndarray]:
-    """Ranks of all suffixes by their first 1, 2, 4, ... values, until no two are alike.
+def suffix_order(first: np.ndarray) -> np.ndarray:
+    """Sort all suffixes of a sequence by their first 1, 2, 4, ... values, until no two are alike.
 
-    Equal ranks at level ``k`` mean equal first ``2**k`` values.  Only suffixes that
-    are still alike are sorted again.
+    Only suffixes that are still alike are sorted again.
     """
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first, kind="stable").astype(np.int32)
     at = runs(first[order])
-    rank = np.empty(first.size, np.int64)
+    rank = np.empty(first.size, np.int32)
     rank[order] = np.repeat(at[:-1], np.diff(at))
-    levels, width = [rank], 1
-    alike = order[np.repeat(np.diff(at) > 1, np.diff(at))]
+    alike, width = order[np.repeat(np.diff(at) > 1, np.diff(at))], 1
     while alike.size:
-        following = np.where(alike + width < rank.size, rank[np.minimum(alike + width, rank.size - 1)], -1 - alike)
-        by = np.lexsort((following, rank[alike]))
-        alike, following, own = alike[by], following[by], rank[alike[by]]
-        group, pair = runs(own), runs(own * np.int64(2 * rank.size) + following)
-        sizes = np.diff(pair)
-        place = own + np.arange(alike.size) - np.repeat(group[:-1], np.diff(group))
-        rank = rank.copy()
-        rank[alike] = np.repeat(place[pair[:-1]], sizes)
-        levels.append(rank)
+        # Own rank, then that of what follows; a suffix that ends before comes first.
+        key = rank[alike] * np.int64(first.size + 1)
+        further = alike < first.size - width
+        key[further] += rank[alike[further] + width] + 1
+        by = np.argsort(key, kind="stable").astype(np.int32)
+        alike, key = alike[by], key[by]
+        del by, further
+        at = runs(key)
+        own = key[at[:-1]] // (first.size + 1)
+        sizes = np.diff(at)
+        new_group = np.concatenate([[True], own[1:] != own[:-1]])
+        place = own + at[:-1] - at[:-1][new_group][np.cumsum(new_group) - 1]
+        rank[alike] = np.repeat(place, sizes)
         alike = alike[np.repeat(sizes > 1, sizes)]
         width *= 2
-    return levels
+    order[rank] = np.arange(first.size, dtype=np.int32)
+    return order
 
 
 def repeat_lengths(first: np.ndarray) -> np.ndarray:
-    """For each position the longest run of values from there that also begins at another position."""
-    levels = suffix_ranks(first)
-    order = np.argsort(levels[-1])
-    a, b = order[:-1].copy(), order[1:].copy()
-    common = np.zeros(a.size, np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        open_ = np.flatnonzero((a < first.size) & (b < first.size))
-        same = open_[levels[k][a[open_]] == levels[k][b[open_]]]
-        common[same] += 1 << k
-        a[same] += 1 << k
-        b[same] += 1 << k
-    out = np.zeros(first.size, np.int64)
-    out[order[1:]] = common
-    out[order[:-1]] = np.maximum(out[order[:-1]], common)
+    """For each position the longest run of values from there that also begins at another position.
+
+    It begins at a neighbour in suffix order too; how far neighbours agree is found by
+    binary search over prefix hashes.
+    """
+    order, hashes = suffix_order(first), PrefixHashes(first)
+    out = np.zeros(first.size, np.int32)
+    for at in range(0, first.size - 1, SLICE):
+        pair = order[at : at + SLICE + 1]
+        a, b = pair[:-1], pair[1:]
+        most, common = first.size - np.maximum(a, b), np.zeros(a.size, np.int32)
+        for k in range(int(most.max()).bit_length() - 1, -1, -1):
+            open_ = np.flatnonzero(common + (1 << k) <= most)
+            more = common[open_] + (1 << k)
+            common[open_[hashes.of(a[open_], more) == hashes.of(b[open_], more)]] += 1 << k
+        out[b] = common
+        out[a] = np.maximum(out[a], common)
     return out
 
 
 def text_figures(pack: Pack, window: int) -> dict[str, np.ndarray]:
     """Figures of every text of a pack; ``repeated`` counts words inside repeats of ``window`` words or more."""
     words, n = Words(pack), pack.ids.size
-    text = np.repeat(np.arange(n), np.diff(words.first))
-    per_text = lambda where, weight=None: np.bincount(where, weight, n).astype(np.int64)
-
-    lengths = repeat_lengths(mixed(words.hash + mixed(text.astype(np.uint64))))
+    text = np.repeat(np.arange(n, dtype=np.int32), np.diff(words.first))
+    begin = np.concatenate([[0], pack.ends[:-1]]).astype(np.int64)
+    count = lambda flags: np.add.reduceat(flags, begin, dtype=np.int64) if n else np.zeros(0, np.int64)
+
+    lines = Words(pack, blank=np.arange(256) == 0x0A)
+    filled = np.searchsorted(words.start, lines.start + lines.length) > np.searchsorted(words.start, lines.start)
+    line_text = np.searchsorted(pack.ends, lines.start[filled], "right")
+    lines = mixed(lines.hash[filled] + mixed(line_text.astype(np.uint64)))
+    duplicates = np.bincount(line_text, minlength=n) - np.bincount(line_text[np.unique(lines, return_index=True)[1]], minlength=n)
+
+    by_text, first, words = words.hash, words.first, None
+    by_text += mixed(np.arange(n, dtype=np.uint64))[text]
+    lengths = repeat_lengths(mixed(by_text))
     long_ = np.flatnonzero(lengths >= window)
-    change = np.bincount(long_, minlength=text.size + 1) - np.bincount(long_ + lengths[long_], minlength=text.size + 1)
     longest = np.zeros(n, np.int64)
     np.maximum.at(longest, text[long_], lengths[long_])
-
-    end = np.flatnonzero(pack.data == 0x0A)
-    start = np.concatenate([[0], end[:-1] + 1])
-    filled = np.searchsorted(words.start, end) > np.searchsorted(words.start, start)
-    start, end = start[filled], end[filled]
-    line_text = np.searchsorted(pack.ends, start, "right")
-    lines = mixed(PrefixHashes(pack.data).of(start, end - start) + mixed((end - start).astype(np.uint64)) + mixed(line_text.astype(np.uint64)))
-
-    symbols = np.flatnonzero(SYMBOL[pack.data])
-    points = np.concatenate([[0], np.cumsum((pack.data & 0xC0) != 0x80)])
+    change = np.bincount(long_, minlength=text.size + 1) - np.bincount(long_ + lengths[long_], minlength=text.size + 1)
     return {
-        "n_words": np.diff(words.first),
-        "word_chars": per_text(text, points[words.start + words.length] - points[words.start]),
-        "n_symbols": per_text(np.searchsorted(pack.ends, symbols, "right")),
-        "n_dup_lines": per_text(line_text) - per_text(line_text[np.unique(lines, return_index=True)[1]]),
-        "n_repeat_words": per_text(text[np.cumsum(change[:-1]) > 0]),
+        "n_words": np.diff(first),
+        "word_chars": count(~SPACE[pack.data] & ((pack.data & 0xC0) != 0x80)),
+        "n_symbols": count(SYMBOL[pack.data]),
+        "n_dup_lines": duplicates,
+        "n_repeat_words": np.bincount(text[np.cumsum(change[:-1]) > 0], minlength=n),
         "longest_repeat": longest,
     }
 

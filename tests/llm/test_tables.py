@@ -112,7 +112,7 @@ def test_zip64_directory(monkeypatch):
     with zipfile.ZipFile(buffer, "w") as package:
         for name in ("a", "b"):
             package.writestr(name, name * 100)
-    file = pa.PythonFile(io.BytesIO(buffer.getvalue()), "r")
+    file = pa.BufferReader(buffer.getvalue())
     for name, member in archives.zip_members(file).items():
         assert file.read_at(member.size, member.start) == name.encode() * 100
 
