@@ -4,8 +4,9 @@
 all but the last return the columns of ``documents``.  ``run`` stores every stage's
 result as Parquet below the session's output folder before the next one reads it.
 
-Documents without ``doc_id`` are never rejected, and of documents that share one
-either all or none are.  An empty table passes through.
+Grades judge every row by its own text.  Documents without ``doc_id`` are no copies of
+others, and of documents that share one either all or none are.  NULL texts count as empty
+ones, other columns are carried along whatever their names, and an empty table passes through.
 """
 
 from __future__ import annotations
@@ -16,26 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.byte_bpe import encode_texts
-from tablewright.llm.jobs import graded
+from tablewright.llm.grading import keep_best
+from tablewright.llm.jobs import learned_grades
 from tablewright.llm.mixing import mix_sources, take_mix, word_count
 from tablewright.llm.near_copies import near_copy_groups
 from tablewright.llm.repeats import remove_repeats
 from tablewright.sources.tables import new_output_path, read_table, write_parquet
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less those with a ``doc_id`` of ``rejected``."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the grades learned from ``labels`` call junk or toxic."""
-    return without(docs, graded(docs, read_table(spark, source_dir, "labels")).where("not kept"))
+    return keep_best(docs, "text", learned_grades(docs, read_table(spark, source_dir, "labels")))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return without(docs, near_copy_groups(docs, "doc_id", "text").where("component_id != doc_id"))
+    copies = near_copy_groups(docs, "doc_id", "text").where("component_id != doc_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -44,19 +42,23 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
     Documents that share an id stay as they are.
     """
     changed = (
-        remove_repeats(docs, "doc_id", "text").where("doc_id is not null").groupBy("doc_id")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.max("n_removed").alias("_removed"), F.first("kept").alias("_kept"))
-        .where("_rows = 1 and _removed > 0").select("doc_id", "_kept")
+        remove_repeats(docs, "doc_id", "text").where("doc_id is not null").groupBy(F.col("doc_id").alias("id"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.max("n_removed").alias("removed"), F.first("kept").alias("kept"))
+        .where("rows = 1 and removed > 0").select("id", "kept")
     )
-    text = F.coalesce("_kept", "text")
-    joined = docs.join(changed, "doc_id", "left").where("_kept is null or trim(_kept) != ''")
-    return joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))  # so that no column of theirs meets one of the result
+    joined = whole.join(changed, F.col("doc.doc_id") == F.col("id"), "left").where("kept is null or trim(kept) != ''")
+    cut = joined.select(F.col("doc").withField("text", F.coalesce("kept", "doc.text")).alias("doc")).select("doc.*")
+    return count_chars(cut)
+
+
+def count_chars(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat, cut or leave out documents so that sources have their target shares of words."""
-    mixed = take_mix(docs, mix_sources(docs, "doc_id", "source", word_count(F.col("text"))), "doc_id", "text")
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return count_chars(take_mix(docs, mix_sources(docs, "doc_id", "source", word_count(F.col("text"))), "doc_id", "text"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
