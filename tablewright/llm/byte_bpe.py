@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.packs import MESSAGE_SCHEMA, NO_ID, per_dest, per_row, spans
+from tablewright.llm.packs import MESSAGE_SCHEMA, NO_ID, per_dest, spans
 
 #: Splits a text into the parts that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -26,7 +26,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LONG_WORD = 32
 #: Words in a pack; the more, the fewer of them are distinct.
 PACK_WORDS = 3_000_000
-PACK_SCHEMA = "pack long, words binary, places binary"
 
 
 @functools.lru_cache(maxsize=2)
@@ -69,37 +68,47 @@ class _Numbers(dict):
         return n
 
 
-def number_words(docs: DataFrame, id_col: str, text_col: str, buckets: int, pattern: str) -> DataFrame:
-    """Packs of texts: their distinct words by bucket, and the number of the word at each position."""
+def number_words(docs: DataFrame, id_col: str, text_col: str, buckets: int, pattern: str, places: bool) -> DataFrame:
+    """Number the distinct words of packs of texts, and send on one half of the result.
+
+    With ``places`` that is a row per pack with the number of the word at each position,
+    otherwise the pack's distinct words, a row per bucket.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack, numbers, ids, places, size = TaskContext.get().partitionId() << 33, _Numbers(), [], [], 0
+        pack, numbers, ids, places_, size = TaskContext.get().partitionId() << 33, _Numbers(), [], [], 0
         # A pack is known by its content, so that a change between two readings shows.
 
         def close() -> pa.RecordBatch:
             bucket = np.fromiter((xxhash.xxh3_64_intdigest(w) % buckets for w in numbers), np.uint16, len(numbers))
             words = list(numbers)
             words = [words[i] for i in np.argsort(bucket, kind="stable").tolist()]
-            planes = np.concatenate(places).view(np.uint8).reshape(-1, 4).T.tobytes()
-            order = pickle.dumps((ids, [p.size for p in places], bucket.tobytes(), planes))
+            planes = np.concatenate(places_).view(np.uint8).reshape(-1, 4).T.tobytes()
+            order = pickle.dumps((ids, [p.size for p in places_], bucket.tobytes(), planes))
             name = xxhash.xxh3_64_intdigest(pickle.dumps((pack, words, order))) - 2**63
-            columns = [[name], [_squeeze((words, np.bincount(bucket, minlength=buckets)))], [zstandard.compress(order, 3)]]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pack", "words", "places"])
+            if places:
+                rows = [(name, -1, zstandard.compress(order, 3))]
+            else:
+                sizes = np.bincount(bucket, minlength=buckets)
+                ends = np.cumsum(sizes).tolist()
+                rows = [(b, name, _squeeze(words[ends[b] - sizes[b] : ends[b]])) for b in np.flatnonzero(sizes).tolist()]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["dest", "origin", "data"])
 
         for batch in batches:
             for i, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = words_of(text.as_py(), pattern)
                 ids.append(i)
-                places.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+                places_.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
                 size += len(words)
                 if size >= PACK_WORDS:
                     yield close()
-                    pack, numbers, ids, places, size = pack + 1, _Numbers(), [], [], 0
+                    pack, numbers, ids, places_, size = pack + 1, _Numbers(), [], [], 0
         if ids:
             yield close()
 
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), text.alias("text")).mapInArrow(run, PACK_SCHEMA)
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), text.alias("text"))
+    return texts.mapInArrow(run, MESSAGE_SCHEMA)
 
 
 def encode_texts(docs: DataFrame, id_col: str, text_col: str, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -117,15 +126,7 @@ def encode_texts(docs: DataFrame, id_col: str, text_col: str, vocabulary: bytes,
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     buckets = min(1 << 16, max(256, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    packs = number_words(docs, id_col, text_col, buckets, pattern)
-
-    def ask(row: dict) -> Iterator[tuple]:
-        words, sizes = _expand(row["words"])
-        end = 0
-        for bucket, n in enumerate(sizes.tolist()):
-            end += n
-            if n:
-                yield bucket, row["pack"], _squeeze(words[end - n : end])
+    words, orders = (number_words(docs, id_col, text_col, buckets, pattern, places) for places in (False, True))
 
     def encode(bucket: int, held: list[tuple[int, bytes]]) -> Iterator[tuple]:
         short, long_ = (_encoding(shared.value, p).encode_ordinary for p in (pattern, r"[\s\S]+"))
@@ -156,8 +157,7 @@ def encode_texts(docs: DataFrame, id_col: str, text_col: str, vocabulary: bytes,
             here = order[end - n : end]
             yield None if i == NO_ID else i, flat[spans(start[here], count[here])]
 
-    encoded = per_dest(per_row(packs.select("pack", "words"), ask, MESSAGE_SCHEMA), encode, MESSAGE_SCHEMA)
-    orders = packs.select(F.col("pack").alias("dest"), F.lit(-1).cast("long").alias("origin"), F.col("places").alias("data"))
+    encoded = per_dest(words, encode, MESSAGE_SCHEMA)
     return per_dest(orders.unionByName(encoded), place, "id long, token_ids array<int>").withColumnRenamed("id", id_col)
 
 
