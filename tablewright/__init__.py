@@ -1,6 +1,6 @@
 """tablewright: DataFrame and Structured Streaming jobs for web and operational data.
 
-Functions that run inside Python workers (``applyInPandas``, ``mapInPandas``,
+Functions that run inside worker processes (``applyInPandas``, ``mapInPandas``,
 user-defined table functions) live in this package; registering the package
 for pickling by value ships them to executors without installing it there.
 """

@@ -2,7 +2,7 @@
 
 * ``hmac_sha256`` is the standard HMAC construction written with two nested
   ``sha2`` calls over binary concatenations; the padded key blocks are
-  computed once on the driver from the key, so no Python runs per row.
+  computed once on the driver from the key, so nothing runs outside the JVM per row.
 * ``encrypt`` / ``decrypt`` use AES-GCM (authenticated, random IV) and return
   base64 text.  ``legacy_encrypt`` / ``legacy_decrypt`` read and write an older
   format kept only for migration: AES-CBC with the key as IV, plaintext padded

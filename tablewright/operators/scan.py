@@ -162,7 +162,7 @@ def scan_sorted_groups(
     For sequential logic that no window can express.  Rows are hash-partitioned
     by ``by`` and sorted within partitions, then one ``mapInPandas`` pass walks
     each partition, cutting it into groups where the key changes; so the cost
-    is one Python call per Arrow batch, not per group, however many small
+    is one function call per Arrow batch, not per group, however many small
     groups there are.  ``rows`` is a list of tuples of ``columns``; ``fn``
     returns a list of output tuples matching ``schema``.  Callers split
     very large keys into independent segments first (see :func:`carry_last`).

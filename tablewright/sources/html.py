@@ -1,4 +1,4 @@
-"""Turn crawled pages into an element table, in Python workers, batch by batch.
+"""Turn crawled pages into an element table, in worker processes, batch by batch.
 
 Each page is tokenised with the standard library's ``html.parser`` inside
 ``mapInPandas``; selection and assembly are then ordinary DataFrame work.  The
@@ -16,7 +16,7 @@ an exploded ancestor instead of a range join.  ``text`` is the element's text
 content with script and style bodies left out.
 
 Callers pass the tags they need: positions still count every element, but
-only those tags are emitted, which keeps the Python-to-JVM traffic small.
+only those tags are emitted, which keeps the traffic to the JVM small.
 """
 
 from __future__ import annotations

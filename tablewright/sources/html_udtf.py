@@ -2,7 +2,7 @@
 
 Registered with ``spark.udtf.register`` so SQL users can write
 ``SELECT ... FROM pages, LATERAL page_anchors(page_id, html)``.  Each call
-handles one whole page, so the per-row Python overhead is per page, not per
+handles one whole page, so the per-row overhead is per page, not per
 anchor.
 """
 

@@ -1,0 +1,122 @@
+"""A crawl queue with a horizon: links come back once their last queueing is old enough.
+
+Each link keeps two values in Spark's state store: how often it was queued, and when
+last.  The second is needed only until the horizon has passed, so an event-time
+timer clears it then; what remains of a link is a number.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable, Iterator
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from tablewright.operators.web import is_listing
+from tablewright.sources.html import parse_page
+from tablewright.streaming import runner
+
+SIGHTING_SCHEMA = "href string, fetched_at timestamp, fetched_us long, page_id long, pos int"
+QUEUE_SCHEMA = "href string, queue_no long, queued_at timestamp, page_id long"
+#: Timers and several values per key need this state store.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
+WEEK_SECONDS = 7 * 86400
+
+
+def topic_links_of(html: str) -> Iterator[tuple[str, int]]:
+    """Address and position of the first anchor in each title cell of a listing page, if it leads to a topic."""
+    rows = parse_page(html, keep=frozenset(("td", "a")), with_text=False).rows
+    first: dict[int, tuple[str | None, int]] = {}
+    for pos, tag, attrs, ancestors, _ in rows:
+        if tag == "a":
+            for outer in ancestors:
+                first.setdefault(outer, (attrs.get("href"), pos))
+    for pos, tag, attrs, _, _ in rows:
+        if tag == "td" and "title" in re.split(r"[ \t-\r]+", (attrs.get("class") or "").lower()):
+            href, at = first.get(pos, (None, 0))
+            if href and href.find("group/topic") > 0:
+                yield href, at
+
+
+def _sightings(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pages in batches:
+        columns = pages["html"], pages["fetched_at"], pages["fetched_us"], pages["page_id"]
+        found = [(href, at, us, page, pos) for html, at, us, page in zip(*columns) for href, pos in topic_links_of(html)]
+        yield pd.DataFrame(found, columns=["href", "fetched_at", "fetched_us", "page_id", "pos"]).astype({"fetched_at": pages["fetched_at"].dtype})
+
+
+class RecrawlQueue(StatefulProcessor):
+    """Queues a link when it is first seen, and again when ``horizon_us`` have passed since it was last queued."""
+
+    def __init__(self, horizon_us: int):
+        self.horizon_us = horizon_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.times = handle.getValueState("times", "n long")
+        self.last = handle.getValueState("last", "us long")
+
+    def _timer(self, queued_us: int) -> int:
+        return (queued_us + self.horizon_us) // 1000 + 1
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        n = self.times.get()[0] if self.times.exists() else 0
+        before = last = self.last.get()[0] if self.last.exists() else None
+        for us, page_id, _ in sorted((r.fetched_us, r.page_id, r.pos) for r in rows):
+            if last is None or us - last >= self.horizon_us:
+                n, last = n + 1, us
+                yield Row(href=key[0], queue_no=n, queued_us=us, page_id=page_id)
+        if last != before:
+            if before is not None:
+                self.handle.deleteTimer(self._timer(before))
+            self.times.update((n,))
+            self.last.update((last,))
+            self.handle.registerTimer(self._timer(last))
+
+    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
+        self.last.clear()
+        return iter(())
+
+    def close(self) -> None:
+        pass
+
+
+def recrawl_queue_stream(
+    spark: SparkSession,
+    pages_path: str,
+    out_path: str,
+    checkpoint: str,
+    horizon_seconds: int = WEEK_SECONDS,
+    delay: str = "0 seconds",
+    files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+) -> list[dict]:
+    """Queue the topic links of the listing pages available now; the queue goes to ``out_path`` batch folders.
+
+    Pages must arrive in ``fetched_at`` order, give or take ``delay``; within a
+    micro-batch they are put in order.  Where batches end, and a restart from the
+    checkpoint, make no difference.
+    """
+    pages = runner.read_stream(spark, pages_path, files_per_trigger)
+    at = F.col("fetched_at").cast("timestamp")
+    listings = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull() & is_listing(F.col("url")))
+    listings = listings.select("page_id", "html", at.alias("fetched_at"), F.unix_micros(at).alias("fetched_us"))
+    queued = (
+        listings.mapInPandas(_sightings, SIGHTING_SCHEMA)
+        .withWatermark("fetched_at", delay)
+        .groupBy("href")
+        .transformWithState(RecrawlQueue(horizon_seconds * 1_000_000), "href string, queue_no long, queued_us long, page_id long", "append", "eventTime")
+    )
+    out = queued.select("href", "queue_no", F.timestamp_micros("queued_us").alias("queued_at"), "page_id")
+    writer = out.writeStream.outputMode("append").foreachBatch(runner.batch_writer(out_path))
+    return runner.run_until_done(writer, checkpoint, state_partitions=state_partitions, settings=STATE_STORE)
+
+
+def queue_view(spark: SparkSession, out_path: str) -> DataFrame:
+    return runner.read_batches(spark, out_path, QUEUE_SCHEMA).drop("batch_id")

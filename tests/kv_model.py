@@ -1,4 +1,4 @@
-"""A plain-Python model of the key-value log, applied one operation at a time."""
+"""A plain model of the key-value log, applied one operation at a time."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Chat-API response jobs and directory jobs against DuckDB and direct Python checks."""
+"""Chat-API response jobs and directory jobs against DuckDB and direct checks."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Job definition and manifest jobs against DuckDB and plain-Python models."""
+"""Job definition and manifest jobs against DuckDB and plain models."""
 
 from __future__ import annotations
 

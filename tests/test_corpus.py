@@ -1,4 +1,4 @@
-"""Corpus jobs against DuckDB statements and a direct Python count."""
+"""Corpus jobs against DuckDB statements and a direct count."""
 
 from __future__ import annotations
 
