@@ -30,14 +30,6 @@ JOB_FIELD_PATHS = [
     ("command", ["builders", "*.*", "command"]),
 ]
 
-# Default edits for job_xml_patch: pause every timer by moving it to a yearly schedule,
-# and clear the publishers and move them last so later tooling can fill them in.
-DEFAULT_EDITS = [
-    (".//spec", "set_text", "H H 1 1 *"),
-    ("./publishers", "empty_to_end", None),
-]
-
-
 def _changes(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "job_changes")
 
@@ -81,7 +73,7 @@ def job_upsert(spark: SparkSession, source: str) -> DataFrame:
     result = upsert(target, changes.where(F.col("changed_at") >= cutoff))
     written = write_parquet(result, new_output_path(spark, "job_upsert", "actions"))
     write_parquet(
-        written.where(F.col("xml").isNotNull()).select("job_name", "xml"),
+        written.where(F.col("action").isin("unchanged", "replaced", "created")).select("job_name", "xml"),
         new_output_path(spark, "job_upsert", "jobs"),
     )
     return written
@@ -132,17 +124,21 @@ def job_schedule_load(spark: SparkSession, source: str) -> DataFrame:
     return week.join(counts, ["weekday", "hour"], "left").select("weekday", "hour", F.coalesce("jobs", F.lit(0)).cast("long").alias("jobs"))
 
 
-def job_xml_patch(spark: SparkSession, source: str, edits=None) -> DataFrame:
-    """Every put definition with an ordered list of path edits applied.
+def standby_edits(changes: DataFrame) -> DataFrame:
+    """Edits that put each job on standby: a yearly schedule, no publishers, and who changed it last as description."""
+    edits = [("triggers/*.*/spec", F.lit("H H 1 1 *")), ("publishers", F.lit("")), ("description", F.concat(F.lit("On standby, last changed by "), "author"))]
+    steps = F.array(*[F.struct(F.lit(i).alias("seq"), F.lit(path).alias("path"), value.alias("value")) for i, (path, value) in enumerate(edits)])
+    return changes.select("change_id", F.inline(steps))
+
+
+def job_xml_patch(spark: SparkSession, source: str) -> DataFrame:
+    """Every put definition with its standby edits applied.
 
     One row per put change: the patched XML (NULL when the definition is not
-    well-formed) and how many edits found their element.
+    well-formed) and how many edits changed it.
     """
     puts = _changes(spark, source).where(F.col("action") == "put")
-    patched = st.patch_xml(F.col("xml"), DEFAULT_EDITS if edits is None else edits)
-    return puts.select("change_id", "job_name", patched.alias("p")).select(
-        "change_id", "job_name", F.col("p.xml").alias("xml"), F.col("p.applied").alias("applied")
-    )
+    return st.patch_documents(puts.select("change_id", "job_name", "xml"), standby_edits(puts), "change_id", "xml")
 
 
 def job_history_diff(spark: SparkSession, source: str) -> DataFrame:

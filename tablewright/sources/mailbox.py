@@ -36,7 +36,7 @@ def messages(lines: DataFrame, bucket_lines: int = 100_000) -> DataFrame:
     subject = F.when(F.col("in_header") & F.lower(F.col("line")).startswith("subject:"), F.col("line"))
     return marked.groupBy("file", "msg_no").agg(
         F.min_by(F.when(starts, F.col("line")), F.when(starts, F.col("line_no"))).alias("from_line"),
-        F.trim(F.substring(F.min_by(subject, F.when(subject.isNotNull(), F.col("line_no"))), 9, 1 << 20)).alias("subject"),
+        F.trim(F.substr(F.min_by(subject, F.when(subject.isNotNull(), F.col("line_no"))), F.lit(9))).alias("subject"),
         F.sum(F.when(F.col("in_header") & ~starts, 1).otherwise(0)).cast("long").alias("header_lines"),
         F.sum(F.when(~F.col("in_header") & (F.col("line_no") > F.col("_blank")), 1).otherwise(0)).cast("long").alias("body_lines"),
     )

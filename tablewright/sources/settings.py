@@ -3,7 +3,7 @@
 Lines come from :func:`tablewright.sources.files.text_lines`.  Each line is
 classified with regular expressions (section header, ``key = value`` or
 ``key: value``, comment, blank); a line's section is the last header above it
-in its file.  Keys are compared lower-case and the last assignment wins.  Every
+in its file.  Keys keep their case, and the last assignment wins.  Every
 section inherits the keys of its file's ``DEFAULT`` section that it does not
 set itself.  Values are then expanded: ``%(name)s`` takes the value of ``name``
 in the same section, repeatedly up to a depth limit, and ``%%`` is a literal
@@ -31,7 +31,7 @@ def _expand_once(v: Column, settings: Column) -> Column:
         lambda acc, n: F.replace(
             acc,
             F.concat(F.lit("%("), n, F.lit(")s")),
-            F.coalesce(F.try_element_at(settings, F.lower(n)), F.concat(F.lit("%("), n, F.lit(")s"))),
+            F.coalesce(F.try_element_at(settings, n), F.concat(F.lit("%("), n, F.lit(")s"))),
         ),
     )
 
@@ -49,7 +49,7 @@ def effective_settings(lines: DataFrame, max_depth: int = MAX_DEPTH) -> DataFram
     d = lines.select(
         "file", "line_no",
         F.when(header != "", header).alias("_header"),
-        F.when(~is_comment & line.rlike(pair), F.lower(F.regexp_extract(line, pair, 1))).alias("key"),
+        F.when(~is_comment & line.rlike(pair), F.regexp_extract(line, pair, 1)).alias("key"),
         F.regexp_extract(line, pair, 2).alias("raw"),
     )
     # A file is one configuration, so ordering its lines in one window is bounded by its size.
@@ -78,7 +78,7 @@ def effective_settings(lines: DataFrame, max_depth: int = MAX_DEPTH) -> DataFram
     for _ in range(max_depth):
         joined = joined.withColumn("_v", _expand_once(F.col("_v"), F.col("_m")))
     unresolved = F.regexp_extract(F.col("_v"), _REF, 1)
-    known = F.array_contains(F.map_keys("_m"), F.lower(unresolved))
+    known = F.array_contains(F.map_keys("_m"), unresolved)
     error = F.when(
         F.col("_v").rlike(_REF),
         F.when(known, F.lit("interpolation too deep")).otherwise(F.concat(F.lit("missing option: "), unresolved)),

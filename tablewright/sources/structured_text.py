@@ -14,7 +14,7 @@ import xml.etree.ElementTree as ET
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXEC_TYPE = "struct<ok:boolean,entries:array<struct<port:int,type:string>>>"
@@ -77,10 +77,14 @@ def _first_dotted(root):
     return None
 
 
+def _first_at(node, step):
+    return _first_dotted(node) if step == "*.*" else _first(node, step)
+
+
 def _walk(root, steps):
     node = root
     for step in steps:
-        node = _first_dotted(node) if step == "*.*" else _first(node, step)
+        node = _first_at(node, step)
         if node is None:
             return None
     return (node.text or "").strip()
@@ -120,46 +124,60 @@ def xml_fields(xml: Column, paths: Sequence[tuple[str, Sequence[str]]]) -> Colum
     return extract(xml)
 
 
-def _patch_one(x, edits):
-    try:
-        root = ET.fromstring(x.encode("utf-8"))
-    except (ET.ParseError, AttributeError):
-        return {"xml": None, "applied": 0}
-    applied = 0
-    for path, op, value in edits:
-        parent_of = {c: p for p in root.iter() for c in p}
-        target = root.find(path)
-        if target is None:
-            continue
-        if op == "set_text":
-            target.text = value
-        elif op == "empty_to_end":
-            parent = parent_of.get(target)
-            for child in list(target):
-                target.remove(child)
-            target.text = None
-            if parent is not None:
-                parent.remove(target)
-                parent.append(target)
+def _edit(root: ET.Element, path: str, value: str | None) -> bool:
+    """Apply one edit of :func:`patch_documents`; whether it changed the document."""
+    parent = node = root
+    for step in path.split("/"):
+        parent, node = node, _first_at(node, step)
+        if node is None:
+            return False
+    if value:
+        if not node.text:
+            return False
+        node.text = value
+        return True
+    siblings = list(parent)
+    if node not in siblings:
+        return False
+    at = siblings.index(node)
+    if node.tail:  # text after the node stays where it is
+        if at:
+            siblings[at - 1].tail = (siblings[at - 1].tail or "") + node.tail
         else:
-            raise ValueError(f"unknown edit {op!r}")
-        applied += 1
-    return {"xml": ET.tostring(root, encoding="unicode"), "applied": applied}
+            parent.text = (parent.text or "") + node.tail
+    parent.remove(node)
+    ET.SubElement(parent, node.tag)
+    return True
 
 
-def patch_xml(xml: Column, edits: Sequence[tuple[str, str, str | None]]) -> Column:
-    """Apply ordered edits ``(path, op, value)`` to each XML text.
+def patch_documents(docs: DataFrame, edits: DataFrame, key: str, xml_col: str) -> DataFrame:
+    """Apply a table of edits to many XML documents, each document its own ones, in order.
 
-    ``path`` is an ElementTree path from the root (``./triggers``, ``.//spec``).
-    ``set_text`` sets the first matching element's text to ``value``;
-    ``empty_to_end`` removes its children and text and moves it to the end of its
-    parent.  Returns ``struct<xml, applied>``: the new text (NULL when not
-    well-formed) and the number of edits that found their element.
+    ``edits`` has ``key``, ``seq`` (the order), ``path`` and ``value``.  A path names an
+    element by steps separated by ``/`` as in :func:`xml_fields`.  A value replaces the text at the
+    element's beginning.  An empty or NULL value removes the element and appends an empty
+    one to its parent, provided that the last step leads to a direct child.  Edits whose path leads
+    nowhere, and values for elements without text, change nothing.
+
+    Returns ``docs`` with ``xml_col`` replaced (NULL when not well-formed, and as it was
+    without edits) and ``applied``, the number of edits that changed something.
     """
-    edits = [tuple(e) for e in edits]
 
     @F.pandas_udf("struct<xml:string,applied:int>")
-    def apply(xmls: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_patch_one(x, edits) for x in xmls], columns=["xml", "applied"])
-
-    return apply(xml)
+    def apply(xmls: pd.Series, scripts: pd.Series) -> pd.DataFrame:
+        out = []
+        for xml, script in zip(xmls, scripts):
+            try:
+                root = ET.fromstring(xml.encode("utf-8"))
+            except (ET.ParseError, AttributeError):
+                out.append((None, 0))
+                continue
+            done = 0 if script is None else sum(_edit(root, e["path"], e["value"]) for e in script)
+            out.append((ET.tostring(root, encoding="unicode") if done else xml, done))
+        return pd.DataFrame(out, columns=["xml", "applied"])
+
+    steps = F.array_sort(F.collect_list(F.struct("seq", "path", "value")))
+    scripts = edits.groupBy(F.col(key).alias("_edited")).agg(steps.alias("_script"))
+    patched = docs.join(scripts, F.col(key) == F.col("_edited"), "left").withColumn("_patched", apply(F.col(xml_col), F.col("_script")))
+    kept = [F.col("_patched.xml").alias(c) if c == xml_col else F.col(c) for c in docs.columns]
+    return patched.select(*kept, F.col("_patched.applied").alias("applied"))

@@ -10,6 +10,7 @@ import pytest
 import yaml
 
 from tablewright.plans import cicd
+from tablewright.sources import structured_text
 from tests.oracle import assert_same
 
 
@@ -54,13 +55,27 @@ def test_job_fields(spark, sf_dir, duck):
 
 
 def test_job_xml_patch(spark, sf_dir):
+    authors = {r.change_id: r.author for r in spark.read.parquet(f"{sf_dir}/job_changes.parquet").select("change_id", "author").collect()}
     rows = cicd.job_xml_patch(spark, sf_dir).collect()
-    for r in rows:
-        if r.xml is None:
-            continue
-        assert "<spec>H H 1 1 *</spec>" in r.xml or "<spec>" not in r.xml
-        if r.applied == 2:
-            assert r.xml.rstrip().endswith("<publishers /></project>")
+    described = [r for r in rows if r.xml and "<description>" in r.xml]
+    assert described and all(f"<description>On standby, last changed by {authors[r.change_id]}</description>" in r.xml for r in described)
+    assert all("<spec>H H 1 1 *</spec>" in r.xml or "<spec>" not in r.xml for r in rows if r.xml)
+
+
+def test_edits_in_order(spark):
+    # Made-up documents.
+    docs = spark.createDataFrame([(1, "<p><a>x</a>t<b/><c><d>y</d></c></p>"), (2, "<p><a>x</a></p>"), (3, "<p>"), (4, None), (5, "<p ><a/></p>")], "id int, xml string")
+    edits = [
+        (1, 3, "a", "last"), (1, 1, "a", "first"), (1, 2, "b", "an empty element stays"), (1, 4, "none", "z"), (1, 5, "d", ""), (1, 6, "c/d", "w"),
+        (2, 1, "a", None), (2, 2, "a", "emptied before"), (3, 1, "a", "z"), (5, 1, "a", "z"), (9, 1, "a", "z"),
+    ]
+    table = spark.createDataFrame(edits, "id int, seq int, path string, value string")
+    got = {r.id: (r.xml, r.applied) for r in structured_text.patch_documents(docs, table, "id", "xml").collect()}
+    assert got == {
+        1: ("<p><a>last</a>t<b /><c><d>w</d></c></p>", 3), 2: ("<p><a /></p>", 1), 3: (None, 0), 4: (None, 0), 5: ("<p ><a/></p>", 0),
+    }
+    moved = spark.createDataFrame([(1, 1, "a", "")], table.schema)
+    assert structured_text.patch_documents(docs, moved, "id", "xml").where("id = 1").first().xml == "<p>t<b /><c><d>y</d></c><a /></p>"
 
 
 def _model_entries(body):
