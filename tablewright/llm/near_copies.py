@@ -72,12 +72,12 @@ def prefix_sets(packs: DataFrame, width: int, percent: int, rare: int) -> DataFr
         values, counts = values[at[:-1]], np.diff(at).astype(np.uint32)
         cuts = np.searchsorted(values >> np.uint64(KEY_BITS), np.arange((1 << bits) + 1))
         owner = np.where((sizes > 0) & (pack.ids != NO_ID), (keys >> np.uint64(64 - bits)).astype(np.int64), -1)
-        for b in range(1 << bits):
-            mine = np.flatnonzero(owner == b)
-            if cuts[b] < cuts[b + 1] or mine.size:
-                part = slice(cuts[b], cuts[b + 1])
-                body = squeeze_sorted(values[part]), zstandard.compress(counts[part].tobytes(), 1), keys[mine], pack.ids[mine], mine
-                yield b, row["pack"], pickle.dumps(body)
+        by_owner = np.argsort(owner, kind="stable")
+        own_cuts = np.searchsorted(owner[by_owner], np.arange((1 << bits) + 1))
+        for b in np.flatnonzero(np.diff(cuts) + np.diff(own_cuts)).tolist():
+            part, mine = slice(cuts[b], cuts[b + 1]), by_owner[own_cuts[b] : own_cuts[b + 1]]
+            body = squeeze_sorted(values[part]), zstandard.compress(counts[part].tobytes(), 1), keys[mine], pack.ids[mine], mine
+            yield b, row["pack"], pickle.dumps(body)
 
     def answer(bucket: int, held: list[tuple[int, bytes]]) -> Iterator[tuple]:
         asked = [pickle.loads(data) for _, data in held]
@@ -193,7 +193,7 @@ def candidates(tokens: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         .where(enough(least("bound"), F.col("n") + F.col("n_b")))
         .where(100 * least("n") >= percent * F.greatest("n", "n_b"))
         .groupBy("id", "id_b").agg(
-            F.count_if("is_rare").alias("rare"), F.count(F.lit(1)).alias("met"), F.first(least("matches")).alias("asked"),
+            F.count_if("is_rare").alias("rare"), F.count(F.lit(1)).alias("met"), F.min(least("matches")).alias("asked"),
             F.first(F.col("whole") & F.col("whole_b")).alias("whole"), F.first(least("often")).alias("often"), F.first(F.col("n") + F.col("n_b")).alias("n"),
         )
     )

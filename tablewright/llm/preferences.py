@@ -20,7 +20,8 @@ def format_preferences(
 
     Returns a row per rendered turn: ``pair_col, part`` (prompt, chosen or rejected),
     ``turn, role, rendered`` (header, text and footer), ``loss_text`` (what the loss
-    counts: text and footer of assistant turns in completions, else NULL).
+    counts: text and footer of assistant turns in completions, else NULL) and
+    ``has_completion`` (false for pairs whose sides are alike, which have a prompt only).
     Concatenating ``rendered`` by turn gives the example.  A conversation is never
     gathered in one row, so its length has no bound.
 
@@ -49,5 +50,6 @@ def format_preferences(
             F.col("pair").alias(pair_col), "part", "turn", "role",
             F.concat(F.lit(before), role, F.lit(after), text, F.lit(footer)).alias("rendered"),
             F.when((F.col("part") != "prompt") & (role == "assistant"), F.concat(text, F.lit(footer))).alias("loss_text"),
+            F.col("split").isNotNull().alias("has_completion"),
         )
     )

@@ -82,7 +82,9 @@ def test_preferences(spark):
     same = [(1, 0, "user", "hi", "p"), (1, 1, "assistant", None, "p"), (2, 0, "user", "a", None), (None, 0, "user", "z", None)]
     chosen = spark.createDataFrame([*same, (1, 2, "assistant", "good", None)], schema)
     rejected = spark.createDataFrame([*same, (1, 2, "assistant", "bad", None), (1, 3, "user", "why", None)], schema)
-    got = {(r.pair, r.turn, r.part): r.loss_text for r in format_preferences(chosen, rejected, "pair").collect()}
+    rows = format_preferences(chosen, rejected, "pair").collect()
+    assert {r.pair for r in rows if r.has_completion} == {1} and {r.pair for r in rows if not r.has_completion} == {2, None}
+    got = {(r.pair, r.turn, r.part): r.loss_text for r in rows}
     assert got == {
         (1, 0, "prompt"): None, (1, 1, "prompt"): None, (2, 0, "prompt"): None, (None, 0, "prompt"): None,
         (1, 2, "chosen"): "good<|end|>\n", (1, 2, "rejected"): "bad<|end|>\n", (1, 3, "rejected"): None,
