@@ -26,12 +26,6 @@ def safe_sqrt(x: Column) -> Column:
     return F.when(x >= 0, F.sqrt(x))
 
 
-def safe_pow(x: Column, y: Column) -> Column:
-    """x ** y, NULL where the result is not a real number."""
-    r = F.pow(x, y)
-    return F.when(~F.isnan(r) & (F.abs(r) != F.lit(float("inf"))), r)
-
-
 def round_half_away(x: Column, places: int) -> Column:
     """Round the binary value of a double half away from zero.
 

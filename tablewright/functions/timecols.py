@@ -29,16 +29,6 @@ def utc_timestamp(text: str) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def parse_utc(text: Column, pattern: str) -> Column:
-    """Parse wall-clock text as a UTC instant; NULL when it does not match."""
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))
-
-
-def utc_format(ts: Column, pattern: str) -> Column:
-    """Format an instant as UTC wall-clock text."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
-
-
 def time_bucket(ts: Column, seconds: int) -> Column:
     """Integer bucket number of an instant for buckets of ``seconds`` width."""
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")

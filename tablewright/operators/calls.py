@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import itertools
 import json
-import os
 import time
 from collections.abc import Callable, Sequence
 
@@ -25,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.sources.storage import write_file
+
 
 def _answers(batches, keys, fn, out_fields):
     for pdf in batches:
@@ -62,15 +63,10 @@ class FileOutbox:
     """A sender that stores each payload as ``<folder>/<key>.json`` and answers like a message API."""
 
     def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
+        self.folder = folder
 
     def __call__(self, key: str, payload: str) -> tuple[int, str]:
-        os.makedirs(self.folder, exist_ok=True)
-        path = os.path.join(self.folder, f"{key}.json")
-        tmp = f"{path}.{os.getpid()}.tmp"
-        with open(tmp, "w", encoding="utf-8") as f:
-            f.write(payload)
-        os.replace(tmp, path)
+        write_file(f"{self.folder}/{key}.json", payload.encode())
         return 200, json.dumps({"errcode": 0, "errmsg": "ok", "invaliduser": ""})
 
 

@@ -100,18 +100,10 @@ def set_membership(a: DataFrame, b: DataFrame) -> DataFrame:
     return tagged.groupBy(*cols).agg(F.bool_or("_a").alias("in_a"), F.bool_or("_b").alias("in_b"))
 
 
-def set_union(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b).distinct()
-
-
 def set_intersect(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.intersect(b)
 
 
-def set_except(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.subtract(b)
-
-
 def set_symmetric_diff(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows in exactly one of ``a`` and ``b``, with ``only_a``."""
     m = set_membership(a, b)
@@ -183,13 +175,6 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Se
     return j.select(*keys, action.alias("action"), result.alias(payload))
 
 
-def exists_flag(probes: DataFrame, catalog: DataFrame, keys: Sequence[str], out: str = "exists") -> DataFrame:
-    """Flag probes for which one catalogue row matches all keys (NULL never matches)."""
-    keys = list(keys)
-    found = catalog.select(*keys).dropna().distinct().withColumn("_hit", F.lit(True))
-    return probes.join(found, keys, "left").withColumn(out, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
-
-
 def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows per group in ``order``, numbered from 1.
 

@@ -14,7 +14,7 @@ from tablewright.functions.text import strip_ws, word_count
 from tablewright.operators import logs
 from tablewright.operators.relational import keep_rows
 from tablewright.operators.scan import carry_last, running_sum
-from tablewright.sources.tables import new_output_path, read_table, write_parquet
+from tablewright.sources.tables import cut_lineage, new_output_path, read_table, write_parquet
 
 # Patterns searched by log_grep, in priority order: timeouts, 4xxxx API error codes, tracebacks.
 GREP_PATTERNS = [r"timed out", r"errcode\[4\d{4}\]", r"Traceback"]
@@ -100,9 +100,11 @@ def log_error_digest(spark: SparkSession, source: str) -> DataFrame:
 
     One row per (rule, address, reason) with the number of lines and the first
     and last time seen, plus one row per rule with address and reason NULL and
-    one TOTAL row over everything.
+    one TOTAL row over all of them.  PARSED, WARNING and UNPARSED count the lines of all
+    levels, those skipped as warnings, and those that are no log lines.
     """
-    errors = keep_rows(parsed_logs(spark, source), F.col("level").isin(DIGEST_LEVELS))
+    lines = parsed_logs(spark, source)
+    is_error = F.col("parsed") & F.col("level").isin(DIGEST_LEVELS)
     msg = F.col("message")
     rule_no = F.coalesce(
         *[F.when(msg.rlike(rx), F.lit(i)) for i, (_, rx, _, _) in enumerate(ERROR_RULES)]
@@ -120,14 +122,21 @@ def log_error_digest(spark: SparkSession, source: str) -> DataFrame:
             for i, (_, rx, _, why) in enumerate(ERROR_RULES)
         ]
     )
-    classified = errors.select(
-        name.alias("rule"), address.alias("address"), reason.alias("reason"), "log_time"
+    skipped = F.when(~F.col("parsed"), "UNPARSED").when(F.col("level") == "WARNING", "WARNING").otherwise("PARSED")
+    classified = lines.select(
+        F.when(is_error, name).otherwise(skipped).alias("rule"), F.when(is_error, address).alias("address"),
+        F.when(is_error, reason).alias("reason"), "log_time", is_error.alias("is_error"),
     )
-    detail = classified.groupBy("rule", "address", "reason").agg(
+    counted = classified.groupBy("is_error", "rule", "address", "reason").agg(
         F.count(F.lit(1)).alias("errors"),
         F.min("log_time").alias("first_seen"),
         F.max("log_time").alias("last_seen"),
     )
+    counted = cut_lineage(counted, "log_error_digest")
+    detail = counted.where("is_error").drop("is_error")
+    sums = [F.sum("errors").alias("errors"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    parsed = counted.where("rule != 'UNPARSED'").agg(*sums).select(F.lit("PARSED").alias("rule"), "errors", "first_seen", "last_seen")
+    others = counted.where("rule in ('UNPARSED', 'WARNING')").select("rule", "errors", "first_seen", "last_seen")
     # Totals are rolled up from the detail rows, which are far fewer than the lines.
     per_rule = detail.groupBy("rule").agg(
         F.sum("errors").alias("errors"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
@@ -141,6 +150,7 @@ def log_error_digest(spark: SparkSession, source: str) -> DataFrame:
         detail.select(*cols)
         .unionByName(per_rule.select("rule", *blank, "errors", "first_seen", "last_seen"))
         .unionByName(total.select("rule", *blank, "errors", "first_seen", "last_seen"))
+        .unionByName(parsed.unionByName(others).select("rule", *blank, "errors", "first_seen", "last_seen"))
     )
 
 

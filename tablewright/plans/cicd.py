@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.timecols import utc_timestamp
-from tablewright.operators.relational import snapshot_diff
+from tablewright.operators.relational import snapshot_diff, upsert
 from tablewright.sources import structured_text as st
 from tablewright.sources.tables import cut_lineage, new_output_path, read_table, write_parquet
 
@@ -47,30 +47,13 @@ def state_at(changes: DataFrame, at: Column, inclusive: bool = True) -> DataFram
     return last_change(changes.where(cut)).where(F.col("action") == "put").select("job_name", "xml")
 
 
-def upsert(target: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply the last change per job to ``target`` (job_name, xml): action and resulting xml."""
-    t = target.select("job_name", F.col("xml").alias("old_xml"), F.lit(True).alias("_in_t"))
-    c = last_change(changes).select("job_name", "action", F.col("xml").alias("new_xml"))
-    j = t.join(c, "job_name", "full_outer")
-    in_t = F.col("_in_t").isNotNull()
-    action = (
-        F.when(F.col("action").isNull(), "unchanged")
-        .when((F.col("action") == "put") & in_t, "replaced")
-        .when(F.col("action") == "put", "created")
-        .when(in_t, "deleted")
-        .otherwise("ignored")
-    )
-    xml = F.when(F.col("action").isNull(), F.col("old_xml")).when(F.col("action") == "put", F.col("new_xml"))
-    return j.select("job_name", action.alias("action"), xml.alias("xml"))
-
-
 def job_upsert(spark: SparkSession, source: str) -> DataFrame:
     """The job table as of UPSERT_CUTOFF with every later change applied; the new version of
     the table (jobs that still exist) is written as a new Parquet folder."""
     changes = _changes(spark, source)
     cutoff = utc_timestamp(UPSERT_CUTOFF)
     target = state_at(changes, cutoff, inclusive=False)
-    result = upsert(target, changes.where(F.col("changed_at") >= cutoff))
+    result = upsert(target, changes.where(F.col("changed_at") >= cutoff), ["job_name"], ["changed_at", "change_id"], "action", "xml")
     written = write_parquet(result, new_output_path(spark, "job_upsert", "actions"))
     write_parquet(
         written.where(F.col("action").isin("unchanged", "replaced", "created")).select("job_name", "xml"),

@@ -9,6 +9,7 @@ from tablewright.functions.text import collapse_spaces, strip_ws
 from tablewright.functions.timecols import utc_timestamp
 from tablewright.functions import urls
 from tablewright.operators import web
+from tablewright.plans.directory import rank_within
 from tablewright.operators.scan import global_row_number
 from tablewright.sources import html
 from tablewright.sources.tables import cut_lineage, new_output_path, read_table, write_parquet
@@ -332,8 +333,9 @@ def page_path_rollup(spark: SparkSession, source: str) -> DataFrame:
         F.array_join("pp", "/").alias("prefix"), F.col("depth").cast("int"), "total",
         F.array_join(F.slice("pp", 1, F.col("depth") - 1), "/").alias("_parent"),
     )
-    w = Window.partitionBy("_parent", "depth").orderBy(F.col("total").desc(), F.col("prefix").desc())
-    return totals.select("prefix", "depth", "total", F.row_number().over(w).cast("int").alias("rank"))
+    siblings = totals.withColumn("_siblings", F.struct("_parent", "depth"))
+    ranked = rank_within(siblings, "_siblings", [F.col("total").desc(), F.col("prefix").desc()], "rank")
+    return ranked.select("prefix", "depth", "total", F.col("rank").cast("int"))
 
 
 # Crawl rules used by robots_filter unless the caller passes its own.

@@ -8,7 +8,7 @@ measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import graph
@@ -35,7 +35,7 @@ def department_members(spark: SparkSession, source: str, fetch_child: bool = Tru
     )
 
 
-def rank_within(df: DataFrame, key: str, order: list[str], out: str) -> DataFrame:
+def rank_within(df: DataFrame, key: str, order: list[str | Column], out: str) -> DataFrame:
     """Number rows from 1 within each ``key`` in ``order`` without sending a key to one task."""
     numbered = global_row_number(df, [key, *order], "_g")
     starts = numbered.groupBy(key).agg(F.min("_g").alias("_start"))

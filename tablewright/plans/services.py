@@ -6,7 +6,6 @@ and their failures become values on rows; nothing is fetched on the driver.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,24 +103,6 @@ def store_assets(images: DataFrame, fetch: Callable[[str], bytes], path: str) ->
     return write_parquet(fetched, path)
 
 
-class FolderFetcher:
-    """Fetch images from a local mirror folder laid out as ``<folder>/<host>/<path>``."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def __call__(self, url: str) -> bytes:
-        rest = url.split("://", 1)[-1]
-        with open(os.path.join(self.folder, rest), "rb") as f:
-            return f.read()
-
-
-def asset_store(spark: SparkSession, source: str, fetch: Callable[[str], bytes]) -> DataFrame:
-    """The image catalogue of the crawl fetched and stored once per image URL."""
-    images = crawl.topic_image_crawl(spark, source)
-    return store_assets(images, fetch, new_output_path(spark, "asset_store", "assets"))
-
-
 def fetched_images(spark: SparkSession, source: str) -> DataFrame:
     """Bytes of the topic images, once per image URL, from the newest fetch that returned an image.
 

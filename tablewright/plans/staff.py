@@ -8,10 +8,9 @@ literals and column lookups, so rendering costs one ``concat`` per row.
 
 from __future__ import annotations
 
-import re
+import string
 import uuid
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +61,6 @@ def assign_codes(spark: SparkSession, source: str, seed: str = CODE_SEED) -> Dat
 
 
 CONTACT_TEMPLATE = "${name}您好，请确认您在${dept}登记的手机号${mobile}，短信费$$0.1。"
-_PLACEHOLDER = re.compile(r"\$(?:(\$)|([_a-z][_a-z0-9]*)|\{([_a-z][_a-z0-9]*)\})", re.IGNORECASE | re.ASCII)
 
 
 def render(template: str, values: dict[str, Column]) -> Column:
@@ -73,15 +71,10 @@ def render(template: str, values: dict[str, Column]) -> Column:
     """
     parts: list[Column] = []
     pos = 0
-    for m in _PLACEHOLDER.finditer(template):
-        parts.append(F.lit(template[pos : m.start()]))
-        name = m.group(2) or m.group(3)
-        if m.group(1):
-            parts.append(F.lit("$"))
-        elif name in values:
-            parts.append(F.coalesce(values[name], F.lit(m.group(0))))
-        else:
-            parts.append(F.lit(m.group(0)))
+    for m in string.Template.pattern.finditer(template):
+        value = values.get(m["named"] or m["braced"])
+        written = F.lit("$" if m["escaped"] else m[0])
+        parts += [F.lit(template[pos : m.start()]), written if value is None else F.coalesce(value, written)]
         pos = m.end()
     parts.append(F.lit(template[pos:]))
     return F.concat(*parts)
@@ -102,9 +95,9 @@ def render_strict(template: str, values: dict[str, Column]) -> tuple[Column, Col
     A name that ``values`` lacks altogether is an error.
     """
     parts, missing, pos = [], [F.lit(None).cast("string")], 0
-    for m in _PLACEHOLDER.finditer(template):
-        name = m.group(2) or m.group(3)
-        parts += [F.lit(template[pos : m.start()]), F.lit("$") if m.group(1) else values[name]]
+    for m in string.Template.pattern.finditer(template):
+        name = m["named"] or m["braced"]
+        parts += [F.lit(template[pos : m.start()]), values[name] if name else F.lit("$")]
         if name:
             missing.append(F.when(values[name].isNull(), F.lit(name)))
         pos = m.end()
@@ -192,37 +185,28 @@ def table_lifecycle(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _parse_csv_files(batches, columns: list[str]):
-    import csv
-    import io
-
-    for pdf in batches:
-        rows = []
-        for content in pdf["content"]:
-            reader = csv.reader(io.StringIO(bytes(content).decode("utf-8"), newline=""), quoting=csv.QUOTE_NOTNULL)
-            header = None
-            for fields in reader:
-                if not fields:
-                    continue
-                if header is None:
-                    header = fields
-                    continue
-                known = fields[: len(columns)] + [None] * (len(columns) - len(fields))
-                rows.append([*known, fields[len(columns):]])
-        if rows:
-            yield pd.DataFrame(rows, columns=[*columns, "rest"])
-
-
-def read_csv_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+#: Marks an empty value in quotes while a file is read, to tell it from a missing one.
+QUOTED_EMPTY = "\u0000"
+
+
+def read_csv_records(spark: SparkSession, path: str, columns: list[str], surplus: int = 8) -> DataFrame:
     """Read CSV files with a header row: blank rows skipped, short rows filled with NULL,
     surplus fields kept in ``rest``, and empty unquoted fields read as NULL.
 
-    Each file is parsed in one task by the standard CSV reader; the writer side
-    bounds the size of each file.
+    Files are read with ``surplus`` more columns than expected, and again with twice as many while some
+    row fills the last of them.  Empty fields at the end of a row are not kept in ``rest``.  A value may hold
+    line breaks, so a file is read by one task; the writer side bounds the size of each file.
     """
-    files = spark.read.format("binaryFile").load(path).select("content")
-    schema = ", ".join(f"`{c}` string" for c in columns) + ", rest array<string>"
-    return files.mapInPandas(lambda it: _parse_csv_files(it, columns), schema)
+    while True:
+        extra = [f"_extra{i}" for i in range(surplus)]
+        schema = ", ".join(f"`{c}` string" for c in [*columns, *extra])
+        rows = spark.read.csv(path, schema, header=True, multiLine=True, quote='"', escape='"', emptyValue=QUOTED_EMPTY)
+        if rows.where(F.col(extra[-1]).isNotNull()).isEmpty():
+            break
+        surplus *= 2
+    rows = rows.select(*[F.when(F.col(c) == QUOTED_EMPTY, "").otherwise(F.col(c)).alias(c) for c in rows.columns])
+    filled = F.greatest(F.lit(0), *[F.when(F.col(c).isNotNull(), i + 1) for i, c in enumerate(extra)])
+    return rows.select(*columns, F.slice(F.array(*extra), F.lit(1), filled).alias("rest"))
 
 
 def csv_round_trip(spark: SparkSession, source: str, max_records_per_file: int = 500_000) -> DataFrame:

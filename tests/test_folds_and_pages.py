@@ -11,7 +11,7 @@ import pytest
 from tablewright.operators.folds import fold_groups
 from tablewright.plans import commerce
 from tablewright.sources.paged import Paging, read_listings
-from tablewright.streaming import recrawl_stream
+from tablewright.streaming import crawl_stream
 
 
 @pytest.mark.parametrize("merge", [None, lambda a, b: a + b])
@@ -74,7 +74,7 @@ def test_links_come_back_after_the_horizon(spark, tmp_path):
         rows.append((page, "http://f/group/g/discussion?start=0", at, 200, f"<table><td class=title>none</td>{links}</table>"))
     last, times, want = {}, {}, set()
     for page, _, at, _, html in rows:
-        for link, _ in recrawl_stream.topic_links_of(html):
+        for link, _ in crawl_stream.topic_links_of(html):
             if link not in last or at - last[link] >= dt.timedelta(days=7):
                 last[link], times[link] = at, times.get(link, 0) + 1
                 want.add((link, times[link], at.replace(tzinfo=None), page))
@@ -83,6 +83,6 @@ def test_links_come_back_after_the_horizon(spark, tmp_path):
         some = [r for r in rows if (r[2] - start).days // 7 == week]
         spark.createDataFrame(some, schema).coalesce(1).write.parquet(f"{tmp_path}/in/week={week}")
         if week % 2 == 0:
-            recrawl_stream.recrawl_queue_stream(spark, f"{tmp_path}/in/*", f"{tmp_path}/out", f"{tmp_path}/state", files_per_trigger=1, state_partitions=2)
-    got = [(r[0], r[1], r[2].replace(tzinfo=None), r[3]) for r in recrawl_stream.queue_view(spark, f"{tmp_path}/out").collect()]
+            crawl_stream.link_queue_stream(spark, f"{tmp_path}/in/*", f"{tmp_path}/out", f"{tmp_path}/state", crawl_stream.WEEK_SECONDS, files_per_trigger=1, state_partitions=2)
+    got = [(r[0], r[1], r[2].replace(tzinfo=None), r[3]) for r in crawl_stream.queue_view(spark, f"{tmp_path}/out").collect()]
     assert len(got) == len(want) and set(got) == want and max(times.values()) > 5

@@ -30,6 +30,11 @@ def test_parse_odd_rows(spark, odd_dir):
 
 def test_error_digest_totals(spark, sf_dir):
     rows = applogs.log_error_digest(spark, sf_dir).collect()
+    lines = applogs.log_parse(spark, sf_dir).where("parsed")
+    skipped = {r.rule: r.errors for r in rows if r.rule in ("PARSED", "WARNING", "UNPARSED")}
+    every = spark.read.parquet(f"{sf_dir}/app_logs.parquet").count()
+    assert skipped == {"PARSED": lines.count(), "WARNING": lines.where("level = 'WARNING'").count(), "UNPARSED": every - lines.count()}
+    rows = [r for r in rows if r.rule not in skipped]
     detail = [r for r in rows if r.rule != "TOTAL" and r.address is not None]
     per_rule = {r.rule: r.errors for r in rows if r.rule != "TOTAL" and r.address is None and r.reason is None}
     total = [r for r in rows if r.rule == "TOTAL"]

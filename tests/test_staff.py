@@ -81,3 +81,12 @@ def test_legacy_known_answer(spark):
     assert bytes(enc.first().c).hex() == "7649abac8119b246cee98e9b12e9197d"
     dec = enc.select(protect.cbc_raw_decrypt(F.col("c"), key, iv).alias("p"))
     assert bytes(dec.first().p) == plain
+
+
+def test_csv_surplus_short_and_blank_rows(spark, tmp_path):
+    # Made-up records: surplus fields, an empty and a missing value, a line break and quotes inside values.
+    long_ = ",".join(["x", "y", *map(str, range(40))])
+    text = f'a,b\n1,"two ""2""\nlines",3,,5\n\n"",\nonly\n{long_}\n'
+    (tmp_path / "t.csv").write_text(text, encoding="utf-8")
+    got = {(r.a, r.b): r.rest for r in staff.read_csv_records(spark, str(tmp_path), ["a", "b"]).collect()}
+    assert got == {("1", 'two "2"\nlines'): ["3", None, "5"], ("", None): [], ("only", None): [], ("x", "y"): [str(i) for i in range(40)]}
