@@ -43,8 +43,8 @@ def suffix_order(first: np.ndarray) -> np.ndarray:
     return order
 
 
-def repeat_lengths(first: np.ndarray) -> np.ndarray:
-    """For each position the longest run of values from there that also begins at another position.
+def repeat_lengths(first: np.ndarray, least: int) -> np.ndarray:
+    """For each position the longest run of ``least`` values or more from there that also begins at another position (else 0).
 
     It begins at a neighbour in suffix order too; how far neighbours agree is found by
     binary search over prefix hashes.
@@ -55,8 +55,11 @@ def repeat_lengths(first: np.ndarray) -> np.ndarray:
         pair = order[at : at + SLICE + 1]
         a, b = pair[:-1], pair[1:]
         most, common = first.size - np.maximum(a, b), np.zeros(a.size, np.int32)
-        for k in range(int(most.max()).bit_length() - 1, -1, -1):
-            open_ = np.flatnonzero(common + (1 << k) <= most)
+        alike = np.flatnonzero(most >= least)
+        alike = alike[hashes.of(a[alike], least) == hashes.of(b[alike], least)]
+        common[alike] = least
+        for k in range(int(most[alike].max(initial=0)).bit_length() - 1, -1, -1):
+            open_ = alike[common[alike] + (1 << k) <= most[alike]]
             more = common[open_] + (1 << k)
             common[open_[hashes.of(a[open_], more) == hashes.of(b[open_], more)]] += 1 << k
         out[b] = common
@@ -79,7 +82,7 @@ def text_figures(pack: Pack, window: int) -> dict[str, np.ndarray]:
 
     by_text, first, words = words.hash, words.first, None
     by_text += mixed(np.arange(n, dtype=np.uint64))[text]
-    lengths = repeat_lengths(mixed(by_text))
+    lengths = repeat_lengths(mixed(by_text), window)
     long_ = np.flatnonzero(lengths >= window)
     longest = np.zeros(n, np.int64)
     np.maximum.at(longest, text[long_], lengths[long_])
