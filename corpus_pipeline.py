@@ -41,14 +41,20 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
     Documents that share an id stay as they are.
     """
-    changed = (
-        remove_repeats(docs, "doc_id", "text").where("doc_id is not null").groupBy(F.col("doc_id").alias("id"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.max("n_removed").alias("removed"), F.first("kept").alias("kept"))
-        .where("rows = 1 and removed > 0").select("id", "kept")
-    )
-    whole = docs.select(F.struct(*docs.columns).alias("doc"))  # so that no column of theirs meets one of the result
-    joined = whole.join(changed, F.col("doc.doc_id") == F.col("id"), "left").where("kept is null or trim(kept) != ''")
-    cut = joined.select(F.col("doc").withField("text", F.coalesce("kept", "doc.text")).alias("doc")).select("doc.*")
+    # What stays of the texts comes back from the operator, so the texts of ``docs`` need not move.  The other
+    # columns travel in one, so that none meets a column of the result.
+    rest = [F.lit(None).cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns]
+    rows = docs.select(F.struct(*rest).alias("doc"), F.col("text").isNotNull().alias("has_text"))
+    kept = remove_repeats(docs, "doc_id", "text").select(F.col("doc_id").alias("id"), "n_removed", "kept")
+    shared = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("id"))
+    is_shared, some_shared = F.col("doc.doc_id").eqNullSafe(F.col("id")), not shared.isEmpty()
+    if some_shared:
+        rows = rows.join(shared, is_shared, "left_anti")
+    joined = rows.join(kept, F.col("doc.doc_id") == F.col("id")).where("n_removed = 0 or trim(kept) != ''")
+    cut = joined.select(F.col("doc").withField("text", F.when(F.col("has_text"), F.col("kept"))).alias("doc"))
+    if some_shared:
+        cut = cut.unionByName(docs.select(F.struct(*docs.columns).alias("doc")).join(shared, is_shared, "left_semi"))
+    cut = cut.select("doc.*")
     return count_chars(cut)
 
 
