@@ -8,10 +8,11 @@ document set, or a whole group, in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import collapse_spaces, has_nul, newline_lines, normalize_whitespace, word_count
+from tablewright.operators.ngrams import ngram_counts
 from tablewright.sources.tables import deal_out, read_table
 
 # Extraction rules, numbered from 1: e-mail addresses, http(s) URLs, digit runs of 11 or more.
@@ -57,36 +58,15 @@ def corpus_stats(spark: SparkSession, source: str) -> DataFrame:
     return per_source.select("source", *cols).unionByName(total)
 
 
-def transitions(texts: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Counts of each (w1, w2, next) word triple over paragraphs of ``text``, with ``p``.
+def transitions(texts: DataFrame, text: str = "text", key: str = "doc_id", names: tuple[str, ...] = ("w1", "w2", "next")) -> DataFrame:
+    """Counts of each word after those before it over paragraphs of ``text``, with its share ``p``.
 
-    Paragraphs are split at blank lines; each is framed by two start markers
-    (empty strings) and one end marker (NULL).  Triples come from zipping the
-    framed word array with itself shifted by one and two (no per-element
-    lambda), and are counted with a map-side combine.  ``p`` divides by the
-    count of the (w1, w2) context, a window whose partitions hold one row per
-    distinct following word, so they are bounded by the vocabulary, not by the
-    size of the corpus.  Texts are dealt out by ``key``, so that copies of one text
-    spread over all tasks.
+    Paragraphs are split at blank lines; each is framed by start markers (empty strings)
+    and one end marker (NULL).  As many words are looked at as there are ``names``.  Texts are
+    dealt out by ``key``, so that copies of one text spread over all tasks.
     """
-    paragraphs = deal_out(texts.select(key, text), key).select(
-        F.explode(F.split(F.col(text), r"\n[ \t]*(?:\n[ \t]*)*\n")).alias("para")
-    ).select(F.regexp_replace("para", r"^\s+|\s+$", "").alias("para"))
-    words = paragraphs.where(F.col("para") != "").select(F.split(F.col("para"), r"\s+").alias("w"))
-    framed = words.select(
-        F.concat(F.array(F.lit(""), F.lit("")), F.col("w"), F.array(F.lit(None).cast("string"))).alias("s")
-    )
-    n = F.size("s") - 2
-    triples = framed.select(
-        F.inline(
-            F.arrays_zip(
-                F.slice("s", 1, n).alias("w1"), F.slice("s", 2, n).alias("w2"), F.slice("s", 3, n).alias("next")
-            )
-        )
-    )
-    counts = triples.groupBy("w1", "w2", "next").agg(F.count(F.lit(1)).alias("n"))
-    context = Window.partitionBy("w1", "w2")
-    return counts.select("w1", "w2", "next", "n", (F.col("n") / F.sum("n").over(context)).alias("p"))
+    paragraphs = deal_out(texts.select(key, text), key).select(F.explode(F.split(F.col(text), r"\n[ \t\n]*\n")).alias("para"))
+    return ngram_counts(paragraphs, "para", list(names))
 
 
 def word_transitions(spark: SparkSession, source: str) -> DataFrame:
