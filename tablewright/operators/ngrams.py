@@ -27,9 +27,9 @@ START, END = "", "\n"
 #: Text that is counted together before it is sent.
 PACK_BYTES = 16 << 20
 #: Text whose n-grams one task holds at the end.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Tasks that share the n-grams of one context while equal ones are added up.
-SPREAD = 8
+SPREAD = 4
 BLOCK_SCHEMA = "dest long, data binary"
 
 
@@ -85,7 +85,8 @@ def _write(block: Block) -> bytes:
     first, *others = (c[order].astype(np.int32) for c in block.columns)
     numbers = np.stack([np.diff(first, prepend=np.int32(0)), *others])
     planes = numbers.view(np.uint8).reshape(-1, 4).T.tobytes() + block.counts[order].view(np.uint8).reshape(-1, 8).T.tobytes()
-    return zstandard.compress(np.int64(order.size).tobytes() + planes + " ".join(block.words.to_pylist()).encode(), 3)
+    words = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(block.words)], pa.int32()), block.words), " ")[0]
+    return zstandard.compress(np.int64(order.size).tobytes() + planes + words.as_buffer().to_pybytes(), 3)
 
 
 def _read(data: bytes, n: int) -> Block:
@@ -94,8 +95,8 @@ def _read(data: bytes, n: int) -> Block:
     numbers = np.frombuffer(raw, np.uint8, 4 * n * size, 8).reshape(4, -1).T
     counts = np.frombuffer(raw, np.uint8, 8 * size, 8 + 4 * n * size).reshape(8, -1).T
     first, *others = np.ascontiguousarray(numbers).view(np.int32).reshape(n, size)
-    words = pa.array(raw[8 + (4 * n + 8) * size :].decode().split(" "), pa.string())
-    return Block(words, [np.cumsum(first), *others], np.ascontiguousarray(counts).view(np.int64).ravel())
+    words = pa.array([raw[8 + (4 * n + 8) * size :]], pa.binary()).cast(pa.string())
+    return Block(pc.split_pattern(words, " ").flatten(), [np.cumsum(first), *others], np.ascontiguousarray(counts).view(np.int64).ravel())
 
 
 def _deal(block: Block, contexts: int) -> Iterator[tuple[int, bytes]]:
@@ -132,9 +133,11 @@ def _rows(pairs: Iterator[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"dest": [dest], "data": [data]})
 
 
-def ngram_counts(paragraphs: DataFrame, text: str, names: list[str]) -> DataFrame:
+def ngram_counts(paragraphs: DataFrame, text: str, names: list[str], text_bytes: int) -> DataFrame:
     """Count the n-grams of white-space separated words, ``n`` being the number of ``names`` (2 or more).
 
+    ``text_bytes`` is about the size of all texts; the number of blocks grows with it.
+
     Returns a row per distinct n-gram: its words under ``names``, ``n``, and ``p``, the
     share among the n-grams with the same words before the last.  Words before the
     start of a paragraph are empty, the one after its end is NULL.  Paragraphs that are
@@ -143,8 +146,7 @@ def ngram_counts(paragraphs: DataFrame, text: str, names: list[str]) -> DataFram
     """
     n = len(names)
     texts = paragraphs.select(F.col(text).alias("text")).where("text is not null")
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    contexts = 1 + total // BLOCK_BYTES
+    contexts = 1 + text_bytes // BLOCK_BYTES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []

@@ -66,7 +66,8 @@ def transitions(texts: DataFrame, text: str = "text", key: str = "doc_id", names
     dealt out by ``key``, so that copies of one text spread over all tasks.
     """
     paragraphs = deal_out(texts.select(key, text), key).select(F.explode(F.split(F.col(text), r"\n[ \t\n]*\n")).alias("para"))
-    return ngram_counts(paragraphs, "para", list(names))
+    text_bytes = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return ngram_counts(paragraphs, "para", list(names), text_bytes)
 
 
 def word_transitions(spark: SparkSession, source: str) -> DataFrame:

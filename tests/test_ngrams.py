@@ -28,7 +28,7 @@ def test_counts_and_shares(spark, monkeypatch, n):
     texts = [rng.choice(["", " ", "\t"]) + rng.choice([" ", "\x0b\n"]).join(rng.choices(["a", "b", "é", "x　y", "\x00"], k=rng.randrange(9))) for _ in range(600)]
     texts += [None, "", " \n ", "same words here", *["a b"] * 300, "long " * 20_000]
     names = [f"w{i}" for i in range(n)]
-    rows = ngrams.ngram_counts(spark.createDataFrame([(t,) for t in texts], "text string"), "text", names).collect()
+    rows = ngrams.ngram_counts(spark.createDataFrame([(t,) for t in texts], "text string"), "text", names, 30_000).collect()
     expected = plain_counts(texts, n)
     assert {tuple(r[w] for w in names): r["n"] for r in rows} == dict(expected) and len(rows) == len(expected)
     totals = Counter()
@@ -39,4 +39,4 @@ def test_counts_and_shares(spark, monkeypatch, n):
 
 def test_no_texts(spark):
     for rows in ([], [(None,)], [(" ",)]):
-        assert ngrams.ngram_counts(spark.createDataFrame(rows, "text string"), "text", ["a", "b"]).count() == 0
+        assert ngrams.ngram_counts(spark.createDataFrame(rows, "text string"), "text", ["a", "b"], 0).count() == 0
