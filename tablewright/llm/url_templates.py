url_templates: cheaper page patterns, URL counts stored once

Symptom: judging 0.14 GB of pages took 227 CPU seconds per GB (JVM 221, GC 4).
Evidence: one stage, the patterns that tell readable pages, took 28 of 31 JVM CPU seconds; the URLs were scanned four times (256,408 rows read for 64,102 pages).
Fix: the patterns for markup and symbols test a character once instead of once per alternative, and the counts per URL shape are stored before the steps that share them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 166 -> 136 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 101 -> 68 MB; at 6 GB of input CPU 600 -> 372 s, shuffle 0.03 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.76 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 101 -> 67 MB; with hot keys, at 0.6 GB of input CPU 137 -> 119 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 101 -> 67 MB.

@@ -8,11 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.sources.tables import cut_lineage
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Comments, scripts, styles and tags; an unclosed one runs to the end, so that each is read once.
-MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1[^>]*(?:>|\z)|\z)|<[a-z/!?][^>]*(?:>|\z)"
+#: The kinds share their first character, so that other characters are tested once and not for each kind.
+MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1[^>]*(?:>|\z)|\z)|[a-z/!?][^>]*(?:>|\z))"
 #: Symbols as shown to a reader: other character references stand for letters or punctuation.
-SYMBOL = r"[*$%|<>]|(?<!&)#|&(?:amp|lt|gt);|&(?!#?\w{1,31};)"
+#: The look-ahead passes over letters in one test.
+SYMBOL = r"(?=[*$%|<>#&])(?:[*$%|<>]|(?<!&)#|&(?:amp|lt|gt);|&(?!#?\w{1,31};))"
 
 
 class Rule(NamedTuple):
@@ -135,7 +139,8 @@ def judge_urls(
     shapes = u.withColumn("label", label).groupBy("host", "shape").agg(
         F.count(F.lit(1)).alias("n"), labelled("allow").alias("allow"), labelled("block").alias("block")
     )
-    shapes = path_templates(shapes, min_share)
+    # Stored, as several steps read them and each would scan the URLs again.
+    shapes = path_templates(cut_lineage(shapes, "url_templates"), min_share)
     node = ["host", "parent", "last"]
     templates = shapes.groupBy(*node).agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
     purity = shapes.join(merged_purity(templates, prior, strength, z), node).select("host", "shape", "purity")
