@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import components
-from tablewright.llm.packs import MESSAGE_SCHEMA, per_dest, per_row
+from tablewright.llm.packs import per_dest, per_row
 from tablewright.sources.tables import cut_lineage
 
 #: Vectors that one task compares with each other; larger buckets are split into pairs of blocks.
@@ -24,6 +24,11 @@ def table_sizes(n: int, least_cosine: float, recall: float) -> tuple[int, int]:
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - alike))
 
 
+def _record(tables: int, size: int, number: type) -> np.dtype:
+    """A vector as it travels: smallest id, number of rows, code in each table, and the ``size`` numbers of the input."""
+    return np.dtype([("id", np.int64), ("members", np.int64), ("codes", np.int32, (tables,)), ("x", number, (size,))])
+
+
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Smallest index that each of ``n`` nodes reaches by the links ``a, b``."""
     root = np.arange(n)
@@ -60,7 +65,9 @@ def link_vectors(
         F.col("_id").isNotNull() & v.isNotNull() & ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
         & F.exists(v, lambda x: x != 0)
     )
-    rows = vectors.select(F.col(id_col).cast("long").alias("_id"), F.col(vector_col).cast("array<double>").alias("_v"))
+    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
+    kind, number = ("array<float>", np.float32) if single else ("array<double>", np.float64)
+    rows = vectors.select(F.col(id_col).cast("long").alias("_id"), F.col(vector_col).cast(kind).alias("_v"))
     rows = rows.withColumn("_v", F.when(usable, v))
     distinct = rows.where("_v is not null").groupBy("_v").agg(F.min("_id").alias("id"), F.count(F.lit(1)).alias("members"))
     distinct = cut_lineage(distinct, "vectors")
@@ -71,28 +78,29 @@ def link_vectors(
         key = x.size
         if key not in planes:
             planes[key] = np.random.default_rng([seed, key]).normal(size=(tables * bits, key))
-        codes = ((planes[key] @ x > 0).reshape(tables, bits) @ (1 << np.arange(bits))).astype(np.int32)
-        x = x / np.abs(x).max()
-        x /= np.linalg.norm(x)
-        for t, code in enumerate(codes.tolist()):
-            head = np.array([row["id"], row["members"], t], np.int64)
-            yield ((key * tables + t) << 31) | code, row["id"], head.tobytes() + codes.tobytes() + x.tobytes()
+        codes = (planes[key] @ x > 0).reshape(tables, bits) @ (1 << np.arange(bits))
+        buckets = ((key * tables + np.arange(tables)) << 31) | codes
+        yield row["id"], buckets, np.array((row["id"], row["members"], codes, x), _record(tables, key, number)).tobytes()
 
     planes: dict[int, np.ndarray] = {}
 
     def compare(_: int, held: list[tuple[int, bytes]]) -> Iterator[tuple]:
-        side = np.array([s for s, _ in held])
-        heads = np.array([np.frombuffer(d, np.int64, 3) for _, d in held])
-        codes = np.array([np.frombuffer(d, np.int32, tables, 24) for _, d in held])
-        x = np.array([np.frombuffer(d, np.float64, -1, 24 + 4 * tables) for _, d in held])
-        ids, members, table = heads[:, 0], heads[:, 1], int(heads[0, 2])
+        if len(held) == 1:
+            return
+        origin = np.array([o for o, _ in held])
+        table, side = int(origin[0]) // 3, origin % 3
+        size = (len(held[0][1]) - _record(tables, 0, number).itemsize) // np.dtype(number).itemsize
+        r = np.frombuffer(b"".join([d for _, d in held]), _record(tables, size, number))
+        ids, members, codes, x = r["id"], r["members"], r["codes"][:, :table], r["x"].astype(np.float64)
+        x /= np.abs(x).max(axis=1, keepdims=True)
+        x /= np.sqrt(np.vecdot(x, x))[:, None]
         found = [np.zeros((2, 0), np.int64)]
         for at in range(0, len(held), 512):
             a, b = np.nonzero(x[at : at + 512] @ x.T >= least_cosine)
             a = a + at
             once = np.where(side[a] == side[b], (a < b) & (side[a] == 2), side[a] < side[b])
             a, b = a[once], b[once]
-            first = ~(codes[a, :table] == codes[b, :table]).any(axis=1)
+            first = ~(codes[a] == codes[b]).any(axis=1)
             found.append(np.stack([a[first], b[first]]))
         a, b = np.concatenate(found, axis=1)
         if a.size:
@@ -101,28 +109,34 @@ def link_vectors(
             linked = np.flatnonzero(links)
             yield from zip(ids[linked].tolist(), root[linked].tolist(), links[linked].astype(np.int64).tolist())
 
-    signed = cut_lineage(per_row(distinct, sign, MESSAGE_SCHEMA), "vectors")
-    large = signed.groupBy("dest").count().where(F.col("count") > BLOCK).select(F.col("dest").alias("_large"), "count")
+    signed = cut_lineage(per_row(distinct, sign, "id long, buckets array<long>, data binary"), "vectors")
+    placed = signed.select("id", "data", F.posexplode("buckets").alias("table", "bucket"))
+    # Stored, so that the plan knows how few they are and does not shuffle the vectors to look them up.
+    large = cut_lineage(placed.groupBy("bucket").count().where(F.col("count") > BLOCK).select(F.col("bucket").alias("_large"), "count"), "vectors")
     blocks = F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1)).cast("int")
     own, other = F.col("_own"), F.col("_other")
     # A vector meets its own block (side 2) and every other one (side 0 in the lower block, 1 in the upper).
     spread = (
-        signed.join(large, F.col("dest") == F.col("_large"), "left")
-        .withColumn("_own", F.pmod(F.xxhash64("origin"), blocks))
+        placed.join(large, F.col("bucket") == F.col("_large"), "left")
+        .withColumn("_own", F.pmod(F.xxhash64("id"), blocks))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
-            F.when(F.col("_large").isNull(), F.col("dest")).otherwise(F.xxhash64("dest", F.least(own, other), F.greatest(own, other))).alias("dest"),
-            F.when(own == other, 2).when(own < other, 0).otherwise(1).cast("long").alias("origin"),
+            F.when(F.col("_large").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))).alias("dest"),
+            (3 * F.col("table") + F.when(own == other, 2).when(own < other, 0).otherwise(1)).cast("long").alias("origin"),
             "data",
         )
     )
     links = cut_lineage(per_dest(spread, compare, "a long, b long, links long"), "vectors")
     counts = links.groupBy("a").agg(F.sum("links").alias("links"))
     groups = components(links, "vectors")
+    # Vectors without links and copies need no row here: the join's defaults are right for them.
     about = (
         distinct.join(counts, F.col("id") == F.col("a"), "left").join(groups, F.col("id") == F.col("node"), "left")
-        .select(F.col("_v").alias("_same"), (F.coalesce("links", F.lit(0)) + F.col("members") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+        .where("links is not null or members > 1")
+        .select(F.xxhash64("_v").alias("_same_hash"), F.col("_v").alias("_same"), (F.coalesce("links", F.lit(0)) + F.col("members") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     )
-    return rows.join(about, F.col("_v") == F.col("_same"), "left").select(
+    # Sorting compares hashes; whole vectors only where those are equal.
+    is_same = (F.col("_hash") == F.col("_same_hash")) & (F.col("_v") == F.col("_same"))
+    return rows.withColumn("_hash", F.xxhash64("_v")).join(about, is_same, "left").select(
         F.col("_id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "_id").alias("component_id")
     )

@@ -10,7 +10,7 @@ import zipfile
 import numpy as np
 import pyarrow as pa
 
-from tablewright.llm import archives
+from tablewright.llm import archives, vectors
 from tablewright.llm.mixing import mix_sources, take_mix, word_count
 from tablewright.llm.preferences import format_preferences
 from tablewright.llm.url_templates import Rule, judge_urls, readable
@@ -156,3 +156,20 @@ def test_vectors(spark):
     assert all(got[i].n_links <= n.sum() - 1 for i, n in zip(ids.tolist(), near))
     assert [got[i].component_id for i in ids.tolist()] == group.tolist()
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i, _ in odd)
+
+
+def test_large_buckets_give_the_same_links(spark, monkeypatch):
+    """Single-precision vectors with copies, signed zeros and repeated ids; buckets are cut into blocks of eight."""
+    draw = np.random.default_rng(5)
+    centres = draw.normal(size=(4, 6))
+    rows = [(i % 150, [float(a) for a in centres[i % 4] + draw.normal(size=6) * 0.2]) for i in range(160)]
+    rows += [(500 + i, [0.0 if i % 2 else -0.0, 1.0, 2.0]) for i in range(30)] + [(600, [9.0, 0.0, 0.1]), (None, [0.0, 1.0, 2.0]), (601, None)]
+    table = spark.createDataFrame(rows, "id long, v array<float>")
+    whole = link_vectors(table, "id", "v", 0.9)
+    assert "_same_hash" in whole._jdf.queryExecution().optimizedPlan().toString()  # not sorted by whole vectors
+    monkeypatch.setattr(vectors, "BLOCK", 8)
+    cut = link_vectors(table, "id", "v", 0.9)
+    assert sorted(map(str, whole.collect())) == sorted(map(str, cut.collect()))
+    got = {r.id: (r.n_links, r.component_id) for r in whole.collect()}
+    assert {got[500 + i] for i in range(30)} == {(29, 500)} and (got[600], got[None], got[601]) == ((0, 600), (0, None), (0, 601))
+    assert min(got[i][0] for i in range(150)) > 5
